@@ -54,8 +54,11 @@ class Inputs:
         return weights.period_edges(edges, self.zones(), by)
 
     def restated(self, by: str = "target", overlap_edges: DataFrame | None = None) -> DataFrame:
-        zones = self.zones()
-        return restate(self.long_results(), self.period_edges(by, overlap_edges), zones)
+        return self.restated_from(self.long_results(), by, overlap_edges)
+
+    def restated_from(self, long_results: DataFrame, by: str = "target",
+                      overlap_edges: DataFrame | None = None) -> DataFrame:
+        return restate(long_results, self.period_edges(by, overlap_edges), self.zones())
 
     def official(self) -> DataFrame:
         return official_rows(self.table("report_lines"), self.rules)

@@ -28,11 +28,8 @@ def long_results(report_lines: DataFrame, rules: list[tuple[str, str]]) -> DataF
     come from the ballot's own column, else the ballot-less one (eligible and
     voters); share is 100 * votes / valid, rounded half-even to 2 places.
     """
-    rows = reports.zone_ballot_rows(report_lines, rules, "results")
+    rows = reports.category_votes(reports.zone_ballot_rows(report_lines, rules, "results"))
     return rows.select(
-        "region", "period", "source_id", "zone_name", "ballot",
-        "eligible", "voters", "valid", "invalid", F.inline("votes"),
-    ).select(
         "region", "period", "source_id", "zone_name", "category", "ballot",
         "votes", "eligible", "voters", "valid", "invalid",
         percent("votes", "valid").alias("share"),
@@ -54,12 +51,10 @@ def official_rows(report_lines: DataFrame, rules: list[tuple[str, str]]) -> Data
     Eligible and voters come from the ballot-less columns; the name cell is
     kept as written.
     """
-    rows = reports.zone_ballot_rows(report_lines, rules, "official")
+    rows = reports.category_votes(reports.zone_ballot_rows(report_lines, rules, "official"))
     return rows.select(
         "region", "period", F.col("source_id").alias("target_id"), F.col("raw_name").alias("zone_name"),
-        "ballot", "eligible", "voters", "valid", "invalid", F.inline("votes"),
-    ).select(
-        "region", "period", "target_id", "zone_name", "category", "ballot", "votes",
+        "category", "ballot", "votes",
         percent("votes", "valid").alias("share"),
         "eligible", "voters", "valid", "invalid",
         F.lit(None).cast("string").alias("source_ids"),

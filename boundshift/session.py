@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None, app_name: str = "boundshift") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "boundshift",
+                  driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution on and UTC time.
 
     ``checkpoint_dir`` is applied only when the session names none, so a
@@ -23,6 +24,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

@@ -293,21 +293,26 @@ def column_spec(columns: DataFrame) -> DataFrame:
         first_pos(F.col("role") == "parent").alias("parent_pos"),
         *[first_pos((F.col("role") == r) & F.col("ballot").isNull()).alias(f"{r}_any_pos") for r in MEASURE_ROLES],
     )
+    parties = (
+        cur.where((F.col("role") == "party") & F.col("ballot").isNotNull())
+        .groupBy("file_name", "ballot", "category")
+        .agg(F.array_sort(F.collect_list("position")).alias("positions"))
+        .groupBy("file_name", "ballot")
+        .agg(F.collect_list(F.struct("category", "positions")).alias("parties"))
+    )
     per_ballot = (
         cur.where(F.col("ballot").isNotNull() & F.col("role").isin(*COUNT_ROLES))
         .groupBy("file_name", "ballot")
         .agg(*[first_pos(F.col("role") == r).alias(f"{r}_pos") for r in MEASURE_ROLES])
+        .join(parties, ["file_name", "ballot"], "left")
         .groupBy("file_name")
-        .agg(F.array_sort(F.collect_list(F.struct("ballot", *[f"{r}_pos" for r in MEASURE_ROLES]))).alias("ballots"))
-    )
-    parties = (
-        cur.where((F.col("role") == "party") & F.col("ballot").isNotNull())
-        .groupBy("file_name", "category", "ballot")
-        .agg(F.array_sort(F.collect_list("position")).alias("positions"))
-        .groupBy("file_name")
-        .agg(F.collect_list(F.struct("ballot", "category", "positions")).alias("parties"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("ballot", *[f"{r}_pos" for r in MEASURE_ROLES], "parties"))).alias(
+                "ballots"
+            )
+        )
     )
-    return keys.join(per_ballot, "file_name", "left").join(parties, "file_name", "left")
+    return keys.join(per_ballot, "file_name", "left")
 
 
 def body_rows(report_lines: DataFrame) -> DataFrame:
@@ -335,7 +340,9 @@ def parsed_zone_rows(report_lines: DataFrame, alias_rules: list[tuple[str, str]]
     state or total row and with a parent).
     """
     spec = column_spec(report_columns(report_lines, alias_rules))
-    rows = body_rows(report_lines).join(spec, "file_name")
+    # The body is the large side: never broadcast it; adaptive execution can
+    # still broadcast the per-file spec once its real size is known.
+    rows = body_rows(report_lines).hint("merge").join(spec, "file_name")
     source_id = digits_to_long(_cell(F.col("id_pos"))).try_cast("int")
     raw_name = _cell(F.col("name_pos"))
     parent_cell = _cell(F.col("parent_pos"))
@@ -374,29 +381,36 @@ def _totals_for_ballot(b: Column, ballot_less_first: bool) -> list[Column]:
 
 def zone_ballot_rows(report_lines: DataFrame, alias_rules: list[tuple[str, str]], kind: str) -> DataFrame:
     """One row per kept zone row and ballot of files of ``kind`` ('results' or
-    'official'), with the four totals and the summed party votes of the ballot.
+    'official'), with the four totals of the ballot.
 
-    ``votes`` is an array of (category, votes) with only positive sums.
+    ``parties`` lists the ballot's categories with the column positions summed
+    into each; ``numbers`` holds the row's readable counts by position.
     """
     rows = parsed_zone_rows(report_lines, alias_rules).where((F.col("kind") == kind) & F.col("keep"))
     per_ballot = rows.select("*", F.explode("ballots").alias("b"))
     official = kind == "official"
-
-    def summed(positions: Column) -> Column:
-        def add(acc: Column, i: Column) -> Column:
-            n = _count_at(i)
-            return F.coalesce(acc + n, acc, n)
-
-        return F.aggregate(positions, F.lit(None).cast("bigint"), add)
-
-    mine = F.filter(F.col("parties"), lambda p: p["ballot"] == F.col("b")["ballot"])
-    votes = F.filter(
-        F.transform(mine, lambda p: F.struct(p["category"].alias("category"), summed(p["positions"]).alias("votes"))),
-        lambda v: v["votes"] > 0,
-    )
     return per_ballot.select(
-        "region", "period", "file_name", "line_no", "source_id", "raw_name", "zone_name",
+        "region", "period", "file_name", "line_no", "source_id", "raw_name", "zone_name", "numbers",
         F.col("b")["ballot"].alias("ballot"),
         *_totals_for_ballot(F.col("b"), ballot_less_first=official),
-        votes.alias("votes"),
+        F.col("b")["parties"].alias("parties"),
     )
+
+
+def category_votes(zone_ballots: DataFrame) -> DataFrame:
+    """Explode zone-ballot rows into one row per category with a positive vote sum.
+
+    Columns whose headers reach the same category are summed; unreadable and
+    blank cells add nothing.
+    """
+    def add(acc: Column, i: Column) -> Column:
+        n = _count_at(i)
+        return F.coalesce(acc + n, acc, n)
+
+    exploded = zone_ballots.select("*", F.explode("parties").alias("p"))
+    votes = F.aggregate(F.col("p")["positions"], F.lit(None).cast("bigint"), add)
+    return exploded.select(
+        *[c for c in zone_ballots.columns if c not in ("parties", "numbers")],
+        F.col("p")["category"].alias("category"),
+        votes.alias("votes"),
+    ).where(F.col("votes") > 0)
