@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boundshift import sinks
 from boundshift.operators.restate import RESTATED_COLUMNS
 from boundshift.plans.geometry import Layers, as_overlap_edges, population_crosswalk
-from boundshift.plans.restatement import PUBLISHED_COLUMNS, PUBLISHED_ORDER, Inputs, published_from, share_audit
+from boundshift.plans.restatement import PUBLISHED_COLUMNS, Inputs, published_order, published_from, share_audit
 from boundshift.sources.tables import checkpoint_dir
 
 log = logging.getLogger("boundshift")
@@ -31,7 +31,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def _write_published(published: DataFrame, run: str) -> None:
-    sinks.write_csv(published.select(*PUBLISHED_COLUMNS), f"{run}/published_csv", PUBLISHED_ORDER)
+    sinks.write_csv(published.select(*PUBLISHED_COLUMNS), f"{run}/published_csv", published_order())
     sinks.write_table(published.select(*PUBLISHED_COLUMNS), f"{run}/published", "period")
 
 
@@ -121,12 +121,13 @@ def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_official_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert official rows into a published table, replacing their period wholesale.
+    """Upsert official rows into a written table, replacing their period wholesale.
 
-    The table to merge into holds restated second-ballot rows of every period,
-    partitioned by region and period. A merge writes the replacement
-    partitions to a new run and keeps the others by reference to the previous
-    run, so applying it twice gives the same table.
+    The table to merge into holds the restated second-ballot rows of every
+    period, written partitioned by region and period. The merge drops every
+    row of a (region, period) that has an official file and adds the official
+    rows; it is applied twice here because a second application must change
+    nothing.
     """
     inputs = Inputs(spark, data_dir)
     base = work_dir(spark, "merge_official_period")

@@ -23,7 +23,9 @@ PUBLISHED_COLUMNS = (
     "eligible", "voters", "valid", "invalid", "source_ids", "source_weights",
 )
 
-PUBLISHED_ORDER = ("region", "period", "target_id", F.desc("votes"), "category")
+def published_order() -> list:
+    """Order of the written published table: region, period, zone, votes descending, category."""
+    return [F.col("region"), F.col("period"), F.col("target_id"), F.col("votes").desc(), F.col("category")]
 
 
 class Inputs:
