@@ -31,12 +31,15 @@ def published_order() -> list:
 class Inputs:
     """The raw tables under one folder, read lazily, plus the alias rules."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, report_lines: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._report_lines = report_lines
         self._rules: list[tuple[str, str]] | None = None
 
     def table(self, name: str) -> DataFrame:
+        if name == "report_lines" and self._report_lines is not None:
+            return self._report_lines
         return read_table(self.spark, self.data_dir, name)
 
     @property
