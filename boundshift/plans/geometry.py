@@ -30,15 +30,21 @@ class Layers:
         self.spark = spark
         self.data_dir = data_dir
         self.cell = cell
+        self._features: DataFrame | None = None
+        self._points: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     def features(self) -> DataFrame:
-        return spatial.projected_features(self.table("boundary_features"))
+        if self._features is None:
+            self._features = spatial.projected_features(self.table("boundary_features"))
+        return self._features
 
     def points(self) -> DataFrame:
-        return spatial.distinct_points(self.table("census_points"))
+        if self._points is None:
+            self._points = spatial.distinct_points(self.table("census_points"))
+        return self._points
 
     def located(self, points: DataFrame | None = None) -> DataFrame:
         """(point_id, persons, municipality, received_at, file_name, region, layer, vintage, zone_id)."""

@@ -9,6 +9,7 @@ from boundshift.operators import weights
 from boundshift.operators.restate import RESTATED_COLUMNS, restate
 from boundshift.plans.results import long_results, official_rows
 from boundshift.sources.boundaries import current_zone_attributes
+from boundshift.sources.reports import parsed_zone_rows
 from boundshift.sources.reports import report_catalog as catalog_of
 from boundshift.sources.tables import alias_rules, read_table
 
@@ -34,13 +35,21 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str, report_lines: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._report_lines = report_lines
+        self._tables: dict[str, DataFrame] = {} if report_lines is None else {"report_lines": report_lines}
         self._rules: list[tuple[str, str]] | None = None
+        self._parsed: DataFrame | None = None
+        self._zones: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
-        if name == "report_lines" and self._report_lines is not None:
-            return self._report_lines
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
+
+    def parsed(self) -> DataFrame:
+        """Report body rows read once, shared by yearly and official rows."""
+        if self._parsed is None:
+            self._parsed = parsed_zone_rows(self.table("report_lines"), self.rules)
+        return self._parsed
 
     @property
     def rules(self) -> list[tuple[str, str]]:
@@ -49,10 +58,12 @@ class Inputs:
         return self._rules
 
     def long_results(self) -> DataFrame:
-        return long_results(self.table("report_lines"), self.rules)
+        return long_results(self.table("report_lines"), self.rules, self.parsed())
 
     def zones(self) -> DataFrame:
-        return current_zone_attributes(self.table("boundary_features"))
+        if self._zones is None:
+            self._zones = current_zone_attributes(self.table("boundary_features"))
+        return self._zones
 
     def period_edges(self, by: str = "target", overlap_edges: DataFrame | None = None) -> DataFrame:
         edges = self.table("overlap_edges") if overlap_edges is None else overlap_edges
@@ -66,7 +77,7 @@ class Inputs:
         return restate(long_results, self.period_edges(by, overlap_edges), self.zones())
 
     def official(self) -> DataFrame:
-        return official_rows(self.table("report_lines"), self.rules)
+        return official_rows(self.table("report_lines"), self.rules, self.parsed())
 
     def official_regions(self) -> DataFrame:
         cat = catalog_of(self.table("report_lines"))

@@ -20,7 +20,7 @@ OFFICIAL_COLUMNS = (
 )
 
 
-def long_results(report_lines: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+def long_results(report_lines: DataFrame, rules: list[tuple[str, str]], parsed: DataFrame | None = None) -> DataFrame:
     """Yearly report files as one long table: one row per region, period,
     historical zone, category and ballot with a positive vote count.
 
@@ -28,7 +28,7 @@ def long_results(report_lines: DataFrame, rules: list[tuple[str, str]]) -> DataF
     come from the ballot's own column, else the ballot-less one (eligible and
     voters); share is 100 * votes / valid, rounded half-even to 2 places.
     """
-    rows = reports.category_votes(reports.zone_ballot_rows(report_lines, rules, "results"))
+    rows = reports.category_votes(reports.zone_ballot_rows(report_lines, rules, "results", parsed))
     return rows.select(
         "region", "period", "source_id", "zone_name", "category", "ballot",
         "votes", "eligible", "voters", "valid", "invalid",
@@ -45,13 +45,13 @@ def zone_totals_of(report_lines: DataFrame) -> DataFrame:
     )
 
 
-def official_rows(report_lines: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+def official_rows(report_lines: DataFrame, rules: list[tuple[str, str]], parsed: DataFrame | None = None) -> DataFrame:
     """Official restatements on current zones as long rows (no lineage).
 
     Eligible and voters come from the ballot-less columns; the name cell is
     kept as written.
     """
-    rows = reports.category_votes(reports.zone_ballot_rows(report_lines, rules, "official"))
+    rows = reports.category_votes(reports.zone_ballot_rows(report_lines, rules, "official", parsed))
     return rows.select(
         "region", "period", F.col("source_id").alias("target_id"), F.col("raw_name").alias("zone_name"),
         "category", "ballot", "votes",

@@ -379,14 +379,16 @@ def _totals_for_ballot(b: Column, ballot_less_first: bool) -> list[Column]:
     ]
 
 
-def zone_ballot_rows(report_lines: DataFrame, alias_rules: list[tuple[str, str]], kind: str) -> DataFrame:
+def zone_ballot_rows(report_lines: DataFrame, alias_rules: list[tuple[str, str]], kind: str,
+                     parsed: DataFrame | None = None) -> DataFrame:
     """One row per kept zone row and ballot of files of ``kind`` ('results' or
     'official'), with the four totals of the ballot.
 
     ``parties`` lists the ballot's categories with the column positions summed
     into each; ``numbers`` holds the row's readable counts by position.
     """
-    rows = parsed_zone_rows(report_lines, alias_rules).where((F.col("kind") == kind) & F.col("keep"))
+    parsed = parsed_zone_rows(report_lines, alias_rules) if parsed is None else parsed
+    rows = parsed.where((F.col("kind") == kind) & F.col("keep"))
     per_ballot = rows.select("*", F.explode("ballots").alias("b"))
     official = kind == "official"
     return per_ballot.select(
