@@ -388,3 +388,43 @@ def restatement_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         *key, "given_share", "built_share",
         round_half_even(F.col("built_share") - F.col("given_share")).alias("diff"),
     )
+
+
+def area_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area-weighted overlap of each historical layer with its current layer."""
+    from boundshift.operators import overlay
+
+    feats = Layers(spark, data_dir).features()
+    outlines = overlay.zone_outlines(feats)
+    hist = outlines.where(F.col("layer") == "hist").withColumn(
+        "t_file", F.concat(F.col("region"), F.lit("/"), target_layer_for("vintage"), F.lit(".geojson"))
+    )
+    a = overlay.box_cells(hist, "a").join(
+        hist.select(F.col("file_name").alias("a_file"), F.col("zone_id").alias("a_zone"), "t_file"), ["a_file", "a_zone"]
+    )
+    b = overlay.box_cells(outlines.where(F.col("layer") != "hist"), "b")
+    pairs = a.join(b, (a["t_file"] == b["b_file"]) & (a["cx"] == b["cx"]) & (a["cy"] == b["cy"])).select(
+        "a_file", "a_zone", "b_file", "b_zone"
+    ).distinct()
+    areas = overlay.intersection_areas(pairs, outlines).where(F.col("area_m2") > overlay.MIN_AREA_M2)
+    source_area = feats.select(F.col("file_name").alias("a_file"), F.col("zone_id").alias("a_zone"),
+                               polygon_area(F.col("geom")).alias("source_area"), "region", "vintage")
+    return areas.join(source_area, ["a_file", "a_zone"]).select(
+        "region", "vintage", F.col("a_zone").alias("source_id"), F.col("b_zone").alias("target_id"), "area_m2",
+        (F.col("area_m2") / F.col("source_area")).alias("fraction"),
+    )
+
+
+def layer_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of zones of one layer whose interiors overlap, with the overlap area."""
+    from boundshift.operators import overlay
+
+    outlines = overlay.zone_outlines(Layers(spark, data_dir).features())
+    a = overlay.box_cells(outlines, "a")
+    b = overlay.box_cells(outlines, "b")
+    pairs = a.join(
+        b, (a["a_file"] == b["b_file"]) & (a["cx"] == b["cx"]) & (a["cy"] == b["cy"]) & (a["a_zone"] < b["b_zone"])
+    ).select("a_file", "a_zone", "b_file", "b_zone").distinct()
+    areas = overlay.intersection_areas(pairs, outlines).where(F.col("area_m2") > overlay.MIN_AREA_M2)
+    return areas.select(F.col("a_file").alias("file_name"), F.col("a_zone").alias("zone_a"),
+                        F.col("b_zone").alias("zone_b"), "area_m2")
