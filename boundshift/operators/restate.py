@@ -42,31 +42,33 @@ def restate(facts: DataFrame, edges: DataFrame, zone_names: DataFrame, min_votes
     Rows whose weighted votes, rounded to 6 places, are below ``min_votes``
     are dropped. Counts are truncated after rounding to 6 places; shares are
     taken before truncation.
+
+    Facts meet edges in one join and are hash-partitioned once by target
+    group; the totals, the lineage and the vote sums are all aggregated on
+    that partitioning and joined back without another shuffle, so the
+    results are read and parsed a single time.
     """
     keys = ["region", "period", "source_id"]
+    group = ["region", "period", "target_id", "ballot"]
     e = edges.select("region", "period", "source_id", "target_id", "weight")
-
-    per_target = (
-        source_totals(facts)
-        .join(e, keys)
-        .groupBy("region", "period", "target_id", "ballot")
-        .agg(
-            *[F.coalesce(F.sum(F.col("weight") * F.col(c)), F.lit(0.0)).alias(f"{c}_w") for c in TOTALS],
-            F.array_sort(F.collect_list(F.struct("source_id", "weight"))).alias("lineage"),
-        )
+    joined = facts.select("region", "period", "source_id", "category", "ballot", "votes", *TOTALS).join(e, keys).repartition(
+        *group
+    )
+    per_source = joined.groupBy(*group, "source_id").agg(
+        F.first("weight").alias("weight"), *[F.max(c).alias(c) for c in TOTALS]
+    )
+    per_target = per_source.groupBy(*group).agg(
+        *[F.coalesce(F.sum(F.col("weight") * F.col(c)), F.lit(0.0)).alias(f"{c}_w") for c in TOTALS],
+        F.array_sort(F.collect_list(F.struct("source_id", "weight"))).alias("lineage"),
     )
     votes = (
-        facts.select("region", "period", "source_id", "category", "ballot", "votes")
-        .join(e, keys)
-        .groupBy("region", "period", "target_id", "category", "ballot")
+        joined.groupBy(*group, "category")
         .agg(F.coalesce(F.sum(F.col("weight") * F.col("votes")), F.lit(0.0)).alias("votes_w"))
         .where(F.round("votes_w", 6) >= min_votes)
     )
     names = zone_names.select("region", "target_id", F.col("name").alias("zone_name"))
-    joined = votes.join(per_target, ["region", "period", "target_id", "ballot"]).join(
-        names, ["region", "target_id"], "left"
-    )
-    return joined.select(
+    joined_back = votes.join(per_target, group).join(names, ["region", "target_id"], "left")
+    return joined_back.select(
         "region", "period", "target_id", "zone_name", "category", "ballot",
         truncate_count("votes_w").alias("votes"),
         percent("votes_w", "valid_w").alias("share"),
