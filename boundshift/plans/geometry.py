@@ -53,6 +53,23 @@ class Layers:
         return spatial.locate(pts, self.features(), self.cell)
 
 
+def zones_per_point(located: DataFrame) -> DataFrame:
+    """One row per located point: its historical zones and its current zones.
+
+    Grouping by the point's cell as well keeps the partitioning of the located
+    rows, so this needs no shuffle; a point has at most one zone per layer,
+    so the lists stay short.
+    """
+    is_hist = F.col("layer") == "hist"
+    return located.groupBy("cx", "cy", "point_id", "region").agg(
+        F.first("persons").alias("persons"),
+        F.collect_list(
+            F.when(is_hist, F.struct("vintage", "zone_id", target_layer_for("vintage").alias("target_layer")))
+        ).alias("hist"),
+        F.collect_list(F.when(~is_hist, F.struct("layer", "zone_id"))).alias("current"),
+    )
+
+
 def population_crosswalk(located: DataFrame) -> DataFrame:
     """Population-weighted overlap of each historical layer with its current layer.
 
@@ -60,17 +77,18 @@ def population_crosswalk(located: DataFrame) -> DataFrame:
     ones with the full layer. fraction = population in both zones over the
     population of all located points of the source zone.
     """
-    hist = located.where(F.col("layer") == "hist").select(
-        "point_id", "region", "vintage", F.col("zone_id").alias("source_id"), "persons",
-        target_layer_for("vintage").alias("target_layer"),
+    per_hist = zones_per_point(located).select(
+        "region", "persons", "current", F.explode("hist").alias("h")
     )
-    cur = located.where(F.col("layer") != "hist").select(
-        "point_id", "region", F.col("layer").alias("target_layer"), F.col("zone_id").alias("target_id")
+    target = F.filter("current", lambda c: c["layer"] == F.col("h")["target_layer"])
+    rows = per_hist.select(
+        "region", F.col("h")["vintage"].alias("vintage"), F.col("h")["zone_id"].alias("source_id"), "persons",
+        F.try_element_at(target, F.lit(1))["zone_id"].alias("target_id"),
     )
-    pairs = hist.join(cur, ["point_id", "region", "target_layer"]).groupBy(
-        "region", "vintage", "source_id", "target_id"
-    ).agg(F.sum("persons").alias("population"))
-    source_pop = hist.groupBy("region", "vintage", "source_id").agg(F.sum("persons").alias("source_population"))
+    pairs = rows.where(F.col("target_id").isNotNull()).groupBy("region", "vintage", "source_id", "target_id").agg(
+        F.sum("persons").alias("population")
+    )
+    source_pop = rows.groupBy("region", "vintage", "source_id").agg(F.sum("persons").alias("source_population"))
     return pairs.where(F.col("population") > 0).join(source_pop, ["region", "vintage", "source_id"]).select(
         "region", "vintage", "source_id", "target_id", "population",
         (F.col("population") / F.col("source_population")).alias("fraction"),
@@ -337,31 +355,28 @@ def crosswalk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def vintage_transition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population moving between the zones of consecutive historical vintages."""
     layers = Layers(spark, data_dir)
-    hist = layers.located().where(F.col("layer") == "hist").select(
-        "point_id", "region", "vintage", "zone_id", "persons"
-    )
     order = F.array_position(F.array(*[F.lit(v) for v in VINTAGE_ORDER]), F.col("vintage"))
     present = layers.features().where(F.col("layer") == "hist").select("region", "vintage").distinct()
     nxt = present.withColumn(
         "next_vintage", F.lead("vintage").over(Window.partitionBy("region").orderBy(order, "vintage"))
     ).where(F.col("next_vintage").isNotNull())
-    a = hist.join(nxt, ["region", "vintage"]).select(
-        "point_id", "region", "vintage", "next_vintage", F.col("zone_id").alias("from_zone"), "persons"
-    )
-    b = hist.select("point_id", "region", F.col("vintage").alias("next_vintage"), F.col("zone_id").alias("to_zone"))
-    pairs = a.join(b, ["point_id", "region", "next_vintage"]).groupBy(
+    per_hist = zones_per_point(layers.located()).select("region", "persons", "hist", F.explode("hist").alias("h"))
+    rows = per_hist.select(
+        "region", "persons", "hist", F.col("h")["vintage"].alias("vintage"), F.col("h")["zone_id"].alias("from_zone")
+    ).join(nxt, ["region", "vintage"], "left")
+    later = F.filter("hist", lambda e: e["vintage"] == F.col("next_vintage"))
+    rows = rows.select("region", "vintage", "next_vintage", "from_zone", "persons",
+                       F.try_element_at(later, F.lit(1))["zone_id"].alias("to_zone"))
+    pairs = rows.where(F.col("to_zone").isNotNull()).groupBy(
         "region", "vintage", "next_vintage", "from_zone", "to_zone"
     ).agg(F.sum("persons").alias("population"))
-    from_pop = hist.groupBy("region", "vintage", F.col("zone_id").alias("from_zone")).agg(
-        F.sum("persons").alias("from_population")
-    )
+    from_pop = rows.groupBy("region", "vintage", "from_zone").agg(F.sum("persons").alias("from_population"))
     return pairs.where(F.col("population") > 0).join(from_pop, ["region", "vintage", "from_zone"]).select(
         "region", "vintage", "next_vintage", "from_zone", "to_zone", "population",
         (F.col("population") / F.col("from_population")).alias("fraction"),
     )
 
 
-
 def restate_from_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table restated through the crosswalk built from census points."""
     from boundshift.plans.restatement import Inputs, published_from
