@@ -70,12 +70,12 @@ def zones_per_point(located: DataFrame) -> DataFrame:
     )
 
 
-def population_crosswalk(located: DataFrame) -> DataFrame:
-    """Population-weighted overlap of each historical layer with its current layer.
+def crosswalk_sums(located: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Population per (region, vintage, source_id, target_id) pair and per source zone.
 
     A vintage up to 1989 is paired with the west-only current layer, later
-    ones with the full layer. fraction = population in both zones over the
-    population of all located points of the source zone.
+    ones with the full layer. Both sums are additive over disjoint sets of
+    points, which lets a stream add each batch to the previous totals.
     """
     per_hist = zones_per_point(located).select(
         "region", "persons", "current", F.explode("hist").alias("h")
@@ -89,12 +89,22 @@ def population_crosswalk(located: DataFrame) -> DataFrame:
         F.sum("persons").alias("population")
     )
     source_pop = rows.groupBy("region", "vintage", "source_id").agg(F.sum("persons").alias("source_population"))
+    return pairs, source_pop
+
+
+def crosswalk_fractions(pairs: DataFrame, source_pop: DataFrame) -> DataFrame:
+    """fraction = population in both zones over the population of the source zone."""
     return pairs.where(F.col("population") > 0).join(source_pop, ["region", "vintage", "source_id"]).select(
         "region", "vintage", "source_id", "target_id", "population",
         (F.col("population") / F.col("source_population")).alias("fraction"),
     )
 
 
+def population_crosswalk(located: DataFrame) -> DataFrame:
+    """Population-weighted overlap of each historical layer with its current layer."""
+    return crosswalk_fractions(*crosswalk_sums(located))
+
+
 def as_overlap_edges(crosswalk: DataFrame) -> DataFrame:
     """A built crosswalk in the shape of the given overlap tables."""
     return crosswalk.select(
