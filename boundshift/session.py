@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -33,3 +36,34 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that the driver and all executors reach.
+
+    This is the session's ``spark.checkpoint.dir``. Only a local session, where
+    driver and executors are one process, may do without it and gets a
+    temporary folder; a cluster session without one is an error.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and the executors")
+    folder = tempfile.mkdtemp(prefix="boundshift-")
+    spark.sparkContext.setCheckpointDir(folder)
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps start from the files, so a lost executor costs no more than
+    its own tasks and the plan before this point isn't run again.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
