@@ -17,17 +17,14 @@ from boundshift import sinks
 from boundshift.operators.restate import RESTATED_COLUMNS
 from boundshift.plans.geometry import Layers, as_overlap_edges, population_crosswalk
 from boundshift.plans.restatement import PUBLISHED_COLUMNS, Inputs, published_order, published_from, share_audit
-from boundshift.sources.tables import checkpoint_dir
+from boundshift.session import shared_folder
 
 log = logging.getLogger("boundshift")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for job outputs under the session's shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a shared folder for job outputs")
-    return f"{base.rstrip('/')}/{name}"
+    return f"{shared_folder(spark)}/{name}"
 
 
 def _write_published(published: DataFrame, run: str) -> None:

@@ -40,21 +40,7 @@ def alias_rules(party_aliases: DataFrame, max_rules: int = MAX_ALIAS_RULES) -> l
     return [(r["pattern"], r["code"]) for r in rows]
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-
-
 def require_rows(df: DataFrame, name: str) -> None:
     """Fail when a required input has no rows."""
     if df.limit(1).count() == 0:
         raise ValueError(f"required input {name} is empty")
-
-
-def distinct_rows(df: DataFrame, *cols: str) -> DataFrame:
-    """Drop exact copies, comparing only ``cols`` when given (copies agree on the rest)."""
-    return df.dropDuplicates(list(cols)) if cols else df.distinct()
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)
