@@ -8,10 +8,11 @@ bands; documents that share a band are candidates, and a link counts only
 if the full sets are similar enough.
 
 A bucket of a band may hold any share of all documents, so its pairs are
-never listed as a whole. Equal sets are one node from the start. Then three
-passes look for links between nodes that aren't connected yet: from each
-node to the bucket head it meets most often, to all its bucket heads, and at
-last between all members of the buckets that still hold several components.
+never listed as a whole. Equal sets are one node from the start. A node is
+first compared with the bucket head that it meets most often. Buckets that
+still hold several components then draw a new head, and only nodes of other
+components are compared with it. Where several are left after that, all
+pairs between components are compared, block by block inside the tasks.
 Pairs that are connected already can't change a component, so nothing is lost.
 """
 
@@ -32,7 +33,7 @@ from boundshift.session import written
 # band with a chance of 1 - (1 - 0.8^5)^32 = 0.999997, at 0.1 with 0.0003.
 BANDS, ROWS = 32, 5
 
-# The members compared with one head are dealt out in parts of about so many.
+# The members compared with one head, or of one bucket, are dealt out in parts of about so many.
 PART_ROWS = 256
 
 # Shingles of one numpy step, so that its arrays stay in the CPU's cache.
@@ -154,6 +155,58 @@ def verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity:
     )
 
 
+def mixed_buckets(buckets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components: (bucket, node, component), and a head with its component top, drawn by a hash."""
+    of = buckets.select("bucket", "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    member = F.struct(F.col("node").alias("head"), F.col("component").alias("top"))
+    mixed = of.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(member, F.xxhash64("node")).alias("of"))
+    return written(of.join(mixed.where("low < high").select("bucket", "of.*"), "bucket"), "buckets")
+
+
+def crossing_links(buckets: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """All links between different components of a bucket, as (a, b).
+
+    Members outside the head's component meet all members. Both are cut into
+    parts of PART_ROWS, and each task compares one part with one other, so a
+    pair is never a row unless it is a link. A pair that shares several
+    buckets is compared in the first of its bands only.
+    """
+    outside = F.col("component") != F.col("top")
+    counts = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).alias("blocks"), F.ceil(F.count_if(outside) / PART_ROWS).alias("parts"))
+    dealt = buckets.join(counts, "bucket").withColumn("draw", F.xxhash64("node"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    place = [F.col("node").alias("doc"), "bucket", "component"]
+    routes = dealt.where(outside).select(*place, F.pmod("draw", "parts").alias("part"), every("blocks").alias("block"), F.lit(0).alias("rank")).union(
+        dealt.select(*place, every("parts"), F.pmod("draw", "blocks"), F.lit(1)))
+    keys = ["bucket", "part", "block"]
+    rows = texts.join(routes, "doc").select(*keys, "rank", "doc", "component", "bands", "text").repartition(*keys).sortWithinPartitions(*keys, "rank")
+    kind, share = rows.select(F.col("doc").alias("a"), F.col("doc").alias("b")).schema, round(similarity * 100)
+
+    def run(batches):
+        own, docs, parts, sets, bands = None, [], [], [], []
+        for batch in batches:
+            bucket, part, block, rank, doc, component, band, text = (c.to_pylist() for c in batch.columns)
+            found = []
+            for span in slices(text):
+                shingles, begins = shingle_fingerprints(text[span], shingle_words)
+                for i, a, b in zip(range(span.start, span.stop), begins, begins[1:]):
+                    if own != (bucket[i], part[i], block[i]):
+                        own, docs, parts, sets, bands = (bucket[i], part[i], block[i]), [], [], [], []
+                    one = np.unique(shingles[a:b])
+                    if rank[i] == 0:
+                        docs.append(doc[i]), parts.append(component[i]), sets.append(one), bands.append(band[i])
+                        continue
+                    if isinstance(bands, list):
+                        bands = np.array(bands)
+                    first = (bands == np.array(band[i])).argmax(axis=1)
+                    for j in np.flatnonzero(bands[np.arange(len(bands)), first] == bucket[i]):
+                        if parts[j] != component[i] and similar(one, sets[j], share):
+                            found.append((docs[j], doc[i]))
+            yield pa.record_batch([pa.array(c, batch.schema.field("doc").type) for c in (zip(*found) if found else ([], []))], ["a", "b"])
+
+    return rows.mapInArrow(run, kind)
+
+
 def similar(one: np.ndarray, other: np.ndarray, share: int) -> bool:
     """Whether two sorted sets reach a Jaccard similarity of ``share`` percent."""
     small, large = sorted((one, other), key=len)
@@ -188,21 +241,14 @@ def duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = written(links.union(verified(tried, docs, shingle_words, similarity)), "links")
     parts = connected(links)
 
-    of = crowded.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    top = parts.select(F.col("node").alias("head"), F.col("component").alias("top"))
-    apart = of.join(top, "head", "left").where(F.col("component") != F.coalesce("top", "head")).select("head", "node").distinct()
-    second = written(apart.join(tried, ["head", "node"], "left_anti"), "pairs")
-    links = written(links.union(verified(second, docs, shingle_words, similarity)), "links")
+    crowded = mixed_buckets(crowded, parts)
+    texts = written(docs.join(classes.select(F.col("node").alias("doc"), "bands"), "doc").join(crowded.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi"), "texts")
+    apart = crowded.where("top <> component").select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct()
+    fresh = written(apart.join(tried, ["head", "node"], "left_anti"), "pairs")
+    links = written(links.union(verified(fresh, texts, shingle_words, similarity)), "links")
     parts = connected(links)
 
-    of = written(crowded.join(parts, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")), "buckets")
-    mixed = of.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    of = of.join(mixed, "bucket")
-    other = of.select("bucket", F.col("node").alias("head"), F.col("component").alias("top"))
-    apart = of.join(other, "bucket").where("top < component").select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct()
-    third = written(apart.join(tried.union(second), ["head", "node"], "left_anti"), "pairs")
-    parts = connected(links.union(verified(third, docs, shingle_words, similarity)))
-
+    parts = connected(links.union(crossing_links(mixed_buckets(crowded, parts), texts, shingle_words, similarity)))
     return signed.select("doc", "n_shingles").join(parts.withColumnRenamed("node", "doc"), "doc", "left").select(
         F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id")
     )
