@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from boundshift.llm.shingles import mix, slices, word_fingerprints
+from boundshift.session import written
 
 # About so many labelled documents of each language are learned from.
 TRAIN_DOCS = 150
@@ -181,7 +182,8 @@ def labelled_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str,
     """Texts and labels of about TRAIN_DOCS allowed rows of each language, drawn by a hash of the id."""
     rows = docs.where(allowed & F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(label_col).alias("label"), F.col(text_col).alias("text"), (F.pmod(F.xxhash64(id_col), F.lit(10**9)) / 10**9).alias("draw"))
-    counts = rows.groupBy("label").agg((TRAIN_DOCS / F.count("*")).alias("rate"))
+    # As a table of its own, a row for each language, it is known to be small enough to broadcast.
+    counts = written(rows.groupBy("label").agg((TRAIN_DOCS / F.count("*")).alias("rate")), "rates")
     drawn = rows.join(counts, "label").where("draw < rate").orderBy("draw", "text").select("label", "text").collect()
     return [r["text"] for r in drawn], [r["label"] for r in drawn]
 
