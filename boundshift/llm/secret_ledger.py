@@ -100,11 +100,10 @@ def scan_history(history: DataFrame, path_cols: list[str], content_col: str, led
     Copies of a text are scanned once, whatever their number. Columns that
     aren't named are ignored.
     """
-    version = F.struct(*[F.col(c) for c in path_cols])
     text = F.coalesce(F.col(content_col), F.lit(""))
-    addressed = history.select(*path_cols, version.alias("version"), F.sha2(text, 256).alias("blob"), text.alias("text"))
-    versions = written(addressed.select(*path_cols, "blob"), "versions")
-    todo = missing_scans(versions.select(version.alias("version"), "blob"), ledger, rules)
+    addressed = history.select(F.struct(*path_cols).alias("version"), F.sha2(text, 256).alias("blob"), text.alias("text"))
+    versions = written(addressed.select("version", "blob"), "versions")
+    todo = missing_scans(versions, ledger, rules)
 
     # The texts come by a version's own name, which no hot blob can crowd; a
     # small increment is broadcast by the planner and moves no text at all.
@@ -120,7 +119,7 @@ def scan_history(history: DataFrame, path_cols: list[str], content_col: str, led
     by_place = F.transform(F.array_distinct(F.flatten(F.collect_list("findings"))), lambda f: F.struct(f.start.alias("start"), F.array_position(tags, f.tag).alias("rank"), f.alias("f")))
     of_blob = valid.groupBy("blob").agg(F.transform(F.array_sort(by_place), lambda x: x.f).alias("findings"))
     report = versions.join(of_blob, "blob", "left")
-    return report.select(*path_cols, "blob", F.coalesce("findings", nothing).alias("findings")), entries
+    return report.select("version.*", "blob", F.coalesce("findings", nothing).alias("findings")), entries
 
 
 def masked(text: Column, findings: Column, mask: str) -> Column:

@@ -86,8 +86,8 @@ def shingle_fingerprints(texts: Sequence[str | None], size: int) -> tuple[np.nda
     left = np.repeat(begins[1:], counts) - np.arange(len(words))  # words from here to the end of the text
     terms = [mix(words + np.uint64(k + 1)) * np.uint64(2 * k + 1) for k in range(size)]
     out = terms[0].copy()
-    for k in range(1, min(size, len(words))):
-        out[:-k] += np.where(left[:-k] > k, terms[k][k:], np.uint64(k))
+    for k in range(1, size):  # a short text has a constant in place of each word it lacks
+        out += np.where(left > k, np.roll(terms[k], -k), np.uint64(k))
     whole = np.zeros(len(words), bool)
     whole[begins[:-1][counts > 0]] = True
     keep = (left >= size) | whole

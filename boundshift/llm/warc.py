@@ -91,7 +91,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), payload.alias("payload"))
-    sample = rows.orderBy(F.xxhash64("page"), "page").limit(SAMPLE_RECORDS).collect()
+    drawn = rows.select("page").orderBy(F.xxhash64("page"), "page").limit(SAMPLE_RECORDS)  # few enough to broadcast
+    sample = rows.join(F.broadcast(drawn), "page").limit(SAMPLE_RECORDS).collect()
     dictionary = build_dictionary([record(r["page"], r["url"], bytes(r["payload"]), None, date) for r in sample])
     shared = pages.sparkSession.sparkContext.broadcast(dictionary)
 
