@@ -15,11 +15,6 @@ VINTAGE_PERIODS: Mapping[int, Sequence[int]] = {
     1980: (1980, 1983, 1987),
 }
 
-# Historical vintages in time order, used to pair each one with its successor.
-VINTAGE_ORDER: Sequence[int] = (
-    1949, 1965, 1976, 1980, 1990, 1994, 1998, 2002, 2005, 2009, 2013, 2017, 2021,
-)
-
 # Vintages up to this year were overlaid on the west-only current layer.
 LAST_WEST_ONLY_VINTAGE = 1989
 

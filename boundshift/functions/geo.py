@@ -93,12 +93,6 @@ def utm32_xy(lon: Column, lat: Column) -> Column:
     return let(start, conformal)
 
 
-def utm32_from_lonlat(lon: Column, lat: Column) -> tuple[Column, Column]:
-    """Easting and northing columns in UTM 32N (see ``utm32_xy``)."""
-    xy = utm32_xy(lon, lat)
-    return xy[0], xy[1]
-
-
 def project_geometry(geom: Column, is_lonlat: Column) -> Column:
     """Every vertex of a geometry in UTM 32N; lon/lat geometries are projected,
     projected ones are returned as they are."""

@@ -6,7 +6,7 @@ rules run inside whole-stage code generation with no Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -140,7 +140,3 @@ def plain_decimal(x: str | Column, digits: int = 2) -> Column:
     """Half-even rounded number as text without trailing zeros: 1, 0.5, 0.25."""
     text = F.bround(_col(x).cast("decimal(18,8)"), digits).cast(f"decimal(18,{digits})").cast("string")
     return F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", "")
-
-
-def join_non_null(cols: Iterable[str | Column], sep: str = "_") -> Column:
-    return F.concat_ws(sep, *[_col(c) for c in cols])

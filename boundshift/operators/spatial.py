@@ -112,27 +112,17 @@ def locate(points: DataFrame, features: DataFrame, cell: float = DEFAULT_CELL_M)
     ``points`` needs point_id, x, y (UTM 32N) and may carry more columns;
     ``features`` are projected features. A point inside several zones of one
     layer takes the lowest zone_id; points outside every zone of a layer get no
-    row for it. Adds file_name, region, layer, vintage, zone_id and the
-    point's grid cell (cx, cy): rows stay hash-partitioned by cell, so joins
-    of located rows that also match on (cx, cy) need no new shuffle.
+    row for it. Adds file_name, region, layer, vintage and zone_id.
     """
     cells = zone_cells(features, cell)
-    # Points are hash-partitioned by cell once; the zone-cell join, the
-    # min-zone aggregation and later joins on the cell all keep that
-    # partitioning. A census grid bounds the points per cell, so no cell
-    # partition can hold a large share of the rows.
-    pts = points.withColumn("cx", _cell(F.col("x"), cell)).withColumn("cy", _cell(F.col("y"), cell)).repartition(
-        "cx", "cy"
-    )
+    # A city's cell can hold any share of the points. Where the cells are few
+    # enough to broadcast, points stay where they are, spread by their id;
+    # otherwise adaptive execution can split a hot cell, because no later step
+    # asks for the rows of a cell together.
+    pts = points.withColumn("cx", _cell(F.col("x"), cell)).withColumn("cy", _cell(F.col("y"), cell))
     cand = pts.join(cells, ["cx", "cy"])
     hit = cand.where(F.col("interior") | inside_by_edges(F.col("edges"), F.col("x"), F.col("y")))
     extra = [c for c in points.columns if c != "point_id"]
-    # Grouping by the cell as well keeps the join's partitioning: no new shuffle.
-    return hit.groupBy("cx", "cy", "point_id", "file_name", "region", "layer", "vintage").agg(
+    return hit.groupBy("point_id", "file_name", "region", "layer", "vintage").agg(
         F.min("zone_id").alias("zone_id"), *[F.first(c).alias(c) for c in extra]
     )
-
-
-def feature_areas(features: DataFrame) -> DataFrame:
-    """Planar area of every projected feature (0 for a null geometry)."""
-    return features.select("file_name", "region", "layer", "vintage", "zone_id", polygon_area(F.col("geom")).alias("area_m2"))

@@ -10,6 +10,7 @@ from boundshift.functions.text import percent, round_half_even
 from boundshift.operators import weights
 from boundshift.plans.restatement import OFFICIAL_PERIOD, Inputs, published_from
 from boundshift.plans.results import zone_totals_of
+from boundshift.session import written
 from boundshift.sources.reports import report_catalog as catalog_of
 from boundshift.sources.tables import read_table
 
@@ -160,24 +161,25 @@ def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_trend(spark: SparkSession, data_dir: str, min_periods: int = 3) -> DataFrame:
     """Least-squares slope of a category's share over periods in each zone."""
     pub = _published(spark, data_dir)
-    x = F.col("period").cast("double")
     agg = pub.groupBy("region", "target_id", "category").agg(
         F.count(F.lit(1)).alias("periods"),
-        F.covar_pop(x, F.col("share")).alias("cov"),
-        F.var_pop(x).alias("var"),
+        F.regr_slope("share", F.col("period").cast("double")).alias("slope"),
         F.avg("share").alias("mean_share"),
     )
     return agg.where(F.col("periods") >= min_periods).select(
-        "region", "target_id", "category", "periods",
-        F.when(F.col("var") > 0, F.col("cov") / F.col("var")).alias("slope"),
-        "mean_share",
+        "region", "target_id", "category", "periods", "slope", "mean_share",
     )
 
 
 def wide_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published shares pivoted into one column per category (null where absent)."""
-    pub = _published(spark, data_dir)
-    return pub.groupBy(*ZONE).pivot("category").agg(F.first("share"))
+    """Published shares pivoted into one column per category, 0 where a category is absent.
+
+    The published rows are written once, so that listing the categories
+    doesn't compute them a second time.
+    """
+    pub = written(_published(spark, data_dir).select(*ZONE, "category", "share"), "shares")
+    names = [r["category"] for r in pub.select("category").where("category is not null").distinct().orderBy("category").collect()]
+    return pub.groupBy(*ZONE).pivot("category", names).agg(F.first("share")).fillna(0.0, subset=names)
 
 
 def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boundshift.functions.calendar import VINTAGE_ORDER, target_layer_for
+from boundshift.functions.calendar import target_layer_for
 from boundshift.functions.geo import polygon_area
 from boundshift.operators import spatial
 from boundshift.operators.weights import keyed_edges
@@ -56,12 +56,10 @@ class Layers:
 def zones_per_point(located: DataFrame) -> DataFrame:
     """One row per located point: its historical zones and its current zones.
 
-    Grouping by the point's cell as well keeps the partitioning of the located
-    rows, so this needs no shuffle; a point has at most one zone per layer,
-    so the lists stay short.
+    A point has at most one zone per layer, so the lists stay short.
     """
     is_hist = F.col("layer") == "hist"
-    return located.groupBy("cx", "cy", "point_id", "region").agg(
+    return located.groupBy("point_id", "region").agg(
         F.first("persons").alias("persons"),
         F.collect_list(
             F.when(is_hist, F.struct("vintage", "zone_id", target_layer_for("vintage").alias("target_layer")))
@@ -70,39 +68,39 @@ def zones_per_point(located: DataFrame) -> DataFrame:
     )
 
 
-def crosswalk_sums(located: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Population per (region, vintage, source_id, target_id) pair and per source zone.
+def crosswalk_sums(located: DataFrame) -> DataFrame:
+    """Population per (region, vintage, source_id, target_id); target_id is null for what lies in no current zone.
 
     A vintage up to 1989 is paired with the west-only current layer, later
-    ones with the full layer. Both sums are additive over disjoint sets of
+    ones with the full layer. The sums are additive over disjoint sets of
     points, which lets a stream add each batch to the previous totals.
     """
-    per_hist = zones_per_point(located).select(
-        "region", "persons", "current", F.explode("hist").alias("h")
-    )
+    per_hist = zones_per_point(located).select("region", "persons", "current", F.explode("hist").alias("h"))
     target = F.filter("current", lambda c: c["layer"] == F.col("h")["target_layer"])
-    rows = per_hist.select(
-        "region", F.col("h")["vintage"].alias("vintage"), F.col("h")["zone_id"].alias("source_id"), "persons",
+    return per_hist.groupBy(
+        "region", F.col("h")["vintage"].alias("vintage"), F.col("h")["zone_id"].alias("source_id"),
         F.try_element_at(target, F.lit(1))["zone_id"].alias("target_id"),
-    )
-    pairs = rows.where(F.col("target_id").isNotNull()).groupBy("region", "vintage", "source_id", "target_id").agg(
-        F.sum("persons").alias("population")
-    )
-    source_pop = rows.groupBy("region", "vintage", "source_id").agg(F.sum("persons").alias("source_population"))
-    return pairs, source_pop
+    ).agg(F.sum("persons").alias("population"))
+
 
+def shares_of_source(sums: DataFrame, source: list[str], target: str) -> DataFrame:
+    """Add fraction, a row's share of the population of its ``source``, and keep populated rows with a ``target``.
+
+    The totals come from the few summed rows, not from the points again.
+    """
+    total = F.sum("population").over(Window.partitionBy(*source))
+    rows = sums.withColumn("total", total).where((F.col("population") > 0) & F.col(target).isNotNull())
+    return rows.withColumn("fraction", F.col("population") / F.col("total")).drop("total")
 
-def crosswalk_fractions(pairs: DataFrame, source_pop: DataFrame) -> DataFrame:
+
+def crosswalk_fractions(sums: DataFrame) -> DataFrame:
     """fraction = population in both zones over the population of the source zone."""
-    return pairs.where(F.col("population") > 0).join(source_pop, ["region", "vintage", "source_id"]).select(
-        "region", "vintage", "source_id", "target_id", "population",
-        (F.col("population") / F.col("source_population")).alias("fraction"),
-    )
+    return shares_of_source(sums, ["region", "vintage", "source_id"], "target_id").select(*CROSSWALK_COLUMNS)
 
 
 def population_crosswalk(located: DataFrame) -> DataFrame:
     """Population-weighted overlap of each historical layer with its current layer."""
-    return crosswalk_fractions(*crosswalk_sums(located))
+    return crosswalk_fractions(crosswalk_sums(located))
 
 
 def as_overlap_edges(crosswalk: DataFrame) -> DataFrame:
@@ -269,11 +267,10 @@ def municipality_population(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("persons").alias("population"),
         F.count(F.when(F.col("population").isNull(), 1)).alias("suppressed"),
     )
-    # One row per municipality: the total over this small result is cheap.
-    total = F.sum("population").over(Window.partitionBy())
-    return agg.select(
+    total = agg.agg(F.sum("population").alias("total"))  # a single row
+    return agg.join(F.broadcast(total)).select(
         "municipality", "points", "population", "suppressed",
-        F.when(total != 0, F.lit(100.0) * F.col("population") / total).alias("share"),
+        F.when(F.col("total") != 0, F.lit(100.0) * F.col("population") / F.col("total")).alias("share"),
     )
 
 
@@ -365,37 +362,23 @@ def crosswalk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def vintage_transition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population moving between the zones of consecutive historical vintages."""
     layers = Layers(spark, data_dir)
-    order = F.array_position(F.array(*[F.lit(v) for v in VINTAGE_ORDER]), F.col("vintage"))
     present = layers.features().where(F.col("layer") == "hist").select("region", "vintage").distinct()
     nxt = present.withColumn(
-        "next_vintage", F.lead("vintage").over(Window.partitionBy("region").orderBy(order, "vintage"))
+        "next_vintage", F.lead("vintage").over(Window.partitionBy("region").orderBy("vintage"))
     ).where(F.col("next_vintage").isNotNull())
     per_hist = zones_per_point(layers.located()).select("region", "persons", "hist", F.explode("hist").alias("h"))
     rows = per_hist.select(
         "region", "persons", "hist", F.col("h")["vintage"].alias("vintage"), F.col("h")["zone_id"].alias("from_zone")
     ).join(nxt, ["region", "vintage"], "left")
     later = F.filter("hist", lambda e: e["vintage"] == F.col("next_vintage"))
-    rows = rows.select("region", "vintage", "next_vintage", "from_zone", "persons",
-                       F.try_element_at(later, F.lit(1))["zone_id"].alias("to_zone"))
-    pairs = rows.where(F.col("to_zone").isNotNull()).groupBy(
-        "region", "vintage", "next_vintage", "from_zone", "to_zone"
+    sums = rows.groupBy(
+        "region", "vintage", "next_vintage", "from_zone", F.try_element_at(later, F.lit(1))["zone_id"].alias("to_zone")
     ).agg(F.sum("persons").alias("population"))
-    from_pop = rows.groupBy("region", "vintage", "from_zone").agg(F.sum("persons").alias("from_population"))
-    return pairs.where(F.col("population") > 0).join(from_pop, ["region", "vintage", "from_zone"]).select(
-        "region", "vintage", "next_vintage", "from_zone", "to_zone", "population",
-        (F.col("population") / F.col("from_population")).alias("fraction"),
+    return shares_of_source(sums, ["region", "vintage", "from_zone"], "to_zone").select(
+        "region", "vintage", "next_vintage", "from_zone", "to_zone", "population", "fraction"
     )
 
 
-def restate_from_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published table restated through the crosswalk built from census points."""
-    from boundshift.plans.restatement import Inputs, published_from
-
-    inputs = Inputs(spark, data_dir)
-    built = as_overlap_edges(build_crosswalk(spark, data_dir))
-    return published_from(inputs, inputs.restated(overlap_edges=built))
-
-
 def restatement_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-ballot shares restated with the given and with the point-built crosswalk."""
     from boundshift.functions.text import round_half_even

@@ -9,18 +9,18 @@ replaces rather than duplicates them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boundshift import sinks
 from boundshift.plans.jobs import audit, work_dir
-from boundshift.plans.restatement import OFFICIAL_PERIOD, PUBLISHED_COLUMNS, Inputs, published_from
+from boundshift.plans.restatement import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, Inputs, published_from
+from boundshift.session import written
 from boundshift.sources.reports import file_attributes
 from boundshift.sources.tables import read_table
 
-# Arrival batches used by the registered query: yearly reports arrive period
-# range by period range, official files with the last range.
-ARRIVAL_RANGES = ((1949, 1972), (1976, 1990), (1994, 2009), (2013, 2021))
+# Periods whose report files arrive together in ``incremental_publish``.
+PERIODS_PER_ARRIVAL = 5
 
 
 def affected_pairs(arrived_lines: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def publish_increment(spark: SparkSession, data_dir: str, landed: DataFrame, arr
     """Recompute and commit the published rows touched by one arrival.
 
     ``landed`` holds every report line received so far; ``arrived`` selects
-    the lines of the files that just came in.
+    the lines of the files that just came in. Restated rows are written once
+    and feed both the audit and the published rows.
     """
     pairs = affected_pairs(landed.where(arrived))
     attrs = file_attributes(F.col("file_name"))
@@ -41,40 +42,41 @@ def publish_increment(spark: SparkSession, data_dir: str, landed: DataFrame, arr
         pairs, ["region", "period"], "left_semi"
     ).drop("region", "period")
     inputs = Inputs(spark, data_dir, report_lines=scoped)
-    restated = inputs.restated()
+    restated = written(inputs.restated(), "restated")
     audit(restated)
     rows = published_from(inputs, restated).join(pairs, ["region", "period"], "left_semi")
     run = sinks.new_run(base)
-    sinks.write_table(rows.select(*PUBLISHED_COLUMNS), f"{run}/rows", "region", "period")
+    sinks.write_table(rows.select(*PUBLISHED_COLUMNS), f"{run}/rows")
     pairs.write.parquet(f"{run}/pairs")
     sinks.commit_run(spark, run)
     return run
 
 
 def current_table(spark: SparkSession, base: str) -> DataFrame:
-    """Published rows of every (region, period) from its newest increment."""
+    """Published rows of every (region, period) from the newest increment that computed it.
+
+    That is known from the computed pairs, not from the rows: a pair whose new
+    result is empty has no rows left.
+    """
     fs, commits = sinks._fs(spark, f"{base}/{sinks.COMMITS}")
-    names = sorted(
-        n for n in (s.getPath().getName() for s in fs.listStatus(commits)) if not n.startswith((".", "_"))
-    ) if fs.exists(commits) else []
-    if not names:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in PUBLISHED_COLUMNS))
-    parts = [spark.read.parquet(f"{base}/{n}/rows").select(*PUBLISHED_COLUMNS).withColumn("increment", F.lit(n)) for n in names]
-    rows = parts[0]
-    for more in parts[1:]:
-        rows = rows.unionByName(more)
-    newest = F.max("increment").over(Window.partitionBy("region", "period"))
-    return rows.withColumn("newest", newest).where(F.col("increment") == F.col("newest")).select(*PUBLISHED_COLUMNS)
+    names = [s.getPath().getName() for s in fs.listStatus(commits)] if fs.exists(commits) else []
+    runs = [f"{base}/{n}" for n in names if not n.startswith((".", "_"))]
+    if not runs:
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    increment = F.regexp_extract("_metadata.file_path", r"/(run-[^/]+)/", 1).alias("increment")
+    pairs = spark.read.schema("region string, period int").parquet(*[f"{r}/pairs" for r in runs]).select("region", "period", increment)
+    newest = pairs.groupBy("region", "period").agg(F.max("increment").alias("increment"))
+    rows = spark.read.schema(PUBLISHED_SCHEMA).parquet(*[f"{r}/rows" for r in runs]).select(*PUBLISHED_COLUMNS, increment)
+    return rows.join(newest, ["region", "period", "increment"], "left_semi").select(*PUBLISHED_COLUMNS)
 
 
 def incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish report files arriving in period ranges, one increment per arrival."""
+    """Publish report files as they arrive, one increment per arrival of some periods."""
     base = sinks.new_run(work_dir(spark, "incremental_publish"))
     lines = read_table(spark, data_dir, "report_lines")
     period = file_attributes(F.col("file_name"))["period"]
-    official = file_attributes(F.col("file_name"))["kind"] == "official"
-    for first, last in ARRIVAL_RANGES:
-        arrived = period.between(first, last) & (~official | F.lit(last >= OFFICIAL_PERIOD))
-        landed = lines.where((period <= last) & (~official | F.lit(last >= OFFICIAL_PERIOD)))
-        publish_increment(spark, data_dir, landed, arrived, base)
+    present = sorted(r["period"] for r in lines.select(period.alias("period")).where("period is not null").distinct().collect())
+    for begin in range(0, len(present), PERIODS_PER_ARRIVAL):
+        arrived = present[begin : begin + PERIODS_PER_ARRIVAL]
+        publish_increment(spark, data_dir, lines.where(period <= arrived[-1]), period.isin(arrived), base)
     return current_table(spark, base)

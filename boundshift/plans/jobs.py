@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from boundshift import sinks
 from boundshift.operators.restate import RESTATED_COLUMNS
 from boundshift.plans.geometry import Layers, as_overlap_edges, population_crosswalk
-from boundshift.plans.restatement import PUBLISHED_COLUMNS, Inputs, published_order, published_from, share_audit
-from boundshift.session import shared_folder
+from boundshift.plans.restatement import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, Inputs, published_from, published_order, share_audit
+from boundshift.session import shared_folder, written
 
 log = logging.getLogger("boundshift")
 
@@ -66,11 +66,17 @@ def run_restate_history(spark: SparkSession, data_dir: str, out_base: str) -> st
     return run
 
 
-def run_publish(spark: SparkSession, data_dir: str, out_base: str) -> str:
-    """Audit, override with official rows and write the published table."""
+def run_publish(spark: SparkSession, data_dir: str, out_base: str, overlap_edges: DataFrame | None = None) -> str:
+    """Audit, override with official rows and write the published table.
+
+    The restated rows are written first, sorted by period, zone and ballot
+    descending, and feed the audit and both outputs.
+    """
     inputs = Inputs(spark, data_dir)
     run = sinks.new_run(out_base)
-    restated = inputs.restated()
+    restated = inputs.restated(overlap_edges=overlap_edges).select(*RESTATED_COLUMNS)
+    sinks.write_table(restated.orderBy("period", "region", "target_id", F.desc("ballot")), f"{run}/restated")
+    restated = spark.read.schema(restated.schema).parquet(f"{run}/restated")
     audit(restated)
     _write_published(published_from(inputs, restated), run)
     sinks.commit_run(spark, run)
@@ -97,17 +103,52 @@ def read_crosswalk(spark: SparkSession, run: str) -> DataFrame:
 
 
 def run_restate_from_points(spark: SparkSession, data_dir: str, out_base: str) -> str:
-    """Build (or reuse the committed) point crosswalk, then restate and publish with it."""
-    cw_base = f"{out_base.rstrip('/')}/crosswalk"
-    cw_run = sinks.latest_run(spark, cw_base) or run_build_crosswalk(spark, data_dir, cw_base)
-    edges = as_overlap_edges(read_crosswalk(spark, cw_run))
-    inputs = Inputs(spark, data_dir)
-    run = sinks.new_run(f"{out_base.rstrip('/')}/published")
-    restated = inputs.restated(overlap_edges=edges)
-    audit(restated)
-    _write_published(published_from(inputs, restated), run)
+    """Build the point crosswalk, then restate and publish with it.
+
+    ``out_base`` belongs to one set of inputs: a rerun after a stop goes on
+    from the crosswalk that was written there. Once the published table is
+    committed, the next run builds the crosswalk anew.
+    """
+    cw_base, published = f"{out_base.rstrip('/')}/crosswalk", f"{out_base.rstrip('/')}/published"
+    built, done = sinks.latest_run(spark, cw_base), sinks.latest_run(spark, published)
+    if built is None or done is not None and done.rsplit("/", 1)[1] > built.rsplit("/", 1)[1]:
+        built = run_build_crosswalk(spark, data_dir, cw_base)
+    return run_publish(spark, data_dir, published, as_overlap_edges(read_crosswalk(spark, built)))
+
+
+def publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the published table, as CSV and typed, and read it back."""
+    base = sinks.new_run(work_dir(spark, "publish"))
+    run_publish(spark, data_dir, base)
+    return read_published(spark, base)
+
+
+def build_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the population crosswalk, a table per region and vintage, and read it back."""
+    return read_crosswalk(spark, run_build_crosswalk(spark, data_dir, sinks.new_run(work_dir(spark, "build_crosswalk"))))
+
+
+def restate_from_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table restated through the crosswalk built from census points."""
+    base = sinks.new_run(work_dir(spark, "restate_from_points"))
+    run_restate_from_points(spark, data_dir, base)
+    return read_published(spark, f"{base}/published")
+
+
+def audit_share_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restated zone groups whose shares add up to more than 100.1; their number is logged."""
+    offenders = written(share_audit(Inputs(spark, data_dir).restated()), "share-audit")
+    log.warning("share audit: %d zone groups sum to more than 100.1 percent", offenders.count())
+    return offenders
+
+
+def tidy_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the long results, partitioned by period, and read them back."""
+    rows = Inputs(spark, data_dir).long_results()
+    run = sinks.new_run(work_dir(spark, "tidy_results"))
+    sinks.write_table(rows, f"{run}/long_results", "period")
     sinks.commit_run(spark, run)
-    return run
+    return spark.read.schema(rows.schema).parquet(f"{run}/long_results").select(*rows.columns)
 
 
 def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,20 +162,34 @@ def merge_official_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert official rows into a written table, replacing their period wholesale.
 
     The table to merge into holds the restated second-ballot rows of every
-    period, written partitioned by region and period. The merge drops every
-    row of a (region, period) that has an official file and adds the official
-    rows; it is applied twice here because a second application must change
-    nothing.
+    period. Each merge writes a new version and commits it, so readers see
+    the old table or the whole new one. It is applied twice here because a
+    second application must change nothing.
     """
     inputs = Inputs(spark, data_dir)
-    base = work_dir(spark, "merge_official_period")
-    run = sinks.new_run(base)
-    second = inputs.restated().where(F.col("ballot") == "second").select(*PUBLISHED_COLUMNS)
-    sinks.write_table(second, f"{run}/table", "region", "period")
-    table = spark.read.parquet(f"{run}/table").select(*PUBLISHED_COLUMNS)
+    base = sinks.new_run(work_dir(spark, "merge_official_period"))
+    commit_table(inputs.restated().where(F.col("ballot") == "second").select(*PUBLISHED_COLUMNS), base)
     for _ in range(2):
-        table = merge_period(table, inputs.official().where(F.col("ballot") == "second"), inputs.official_regions())
-    return table
+        merge_official(inputs, base)
+    return read_table_version(spark, base)
+
+
+def commit_table(table: DataFrame, base: str) -> None:
+    """Write ``table`` as the newest version under ``base``."""
+    run = sinks.new_run(base)
+    sinks.write_table(table, f"{run}/table", "region", "period")
+    sinks.commit_run(table.sparkSession, run)
+
+
+def read_table_version(spark: SparkSession, base: str) -> DataFrame:
+    """The newest committed version under ``base``."""
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{sinks.latest_run(spark, base)}/table").select(*PUBLISHED_COLUMNS)
+
+
+def merge_official(inputs: Inputs, base: str) -> None:
+    """Replace the periods that have an official file in the table under ``base``."""
+    official = inputs.official().where(F.col("ballot") == "second")
+    commit_table(merge_period(read_table_version(inputs.spark, base), official, inputs.official_regions()), base)
 
 
 def merge_period(table: DataFrame, official: DataFrame, official_regions: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ PUBLISHED_COLUMNS = (
     "eligible", "voters", "valid", "invalid", "source_ids", "source_weights",
 )
 
+PUBLISHED_SCHEMA = (
+    "region string, period int, target_id int, zone_name string, category string, votes long, share double, "
+    "eligible long, voters long, valid long, invalid long, source_ids string, source_weights string"
+)
+
+
 def published_order() -> list:
     """Order of the written published table: region, period, zone, votes descending, category."""
     return [F.col("region"), F.col("period"), F.col("target_id"), F.col("votes").desc(), F.col("category")]

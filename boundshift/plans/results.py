@@ -14,11 +14,6 @@ LONG_RESULT_COLUMNS = (
     "votes", "eligible", "voters", "valid", "invalid", "share",
 )
 
-OFFICIAL_COLUMNS = (
-    "region", "period", "target_id", "zone_name", "category", "ballot", "votes", "share",
-    "eligible", "voters", "valid", "invalid", "source_ids", "source_weights",
-)
-
 
 def long_results(report_lines: DataFrame, rules: list[tuple[str, str]], parsed: DataFrame | None = None) -> DataFrame:
     """Yearly report files as one long table: one row per region, period,
