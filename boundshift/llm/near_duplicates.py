@@ -236,6 +236,9 @@ def duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
     heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").drop("last")
     crowded = written(buckets.join(heads, "bucket"), "buckets")
+    # Of all texts, only those that share a bucket move, and only once.
+    needed = written(crowded.select(F.col("node").alias("doc")).distinct(), "needed")
+    docs = written(docs.join(needed, "doc", "left_semi"), "texts")
     met = crowded.where("node <> head").groupBy("node", "head").count()
     tried = written(met.groupBy("node").agg(F.max_by("head", F.struct("count", "head")).alias("head")).select("head", "node"), "pairs")
     links = written(links.union(verified(tried, docs, shingle_words, similarity)), "links")
