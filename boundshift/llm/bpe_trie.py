@@ -51,16 +51,23 @@ class Vocabulary:
     """Tokens, merge ranks and special tokens of a byte-level BPE file."""
 
     def __init__(self, text: str):
-        made = json.loads(text)
-        letters = byte_letters()
-        spell = lambda token: bytes(letters[c] for c in token)
-        ids = {spell(t): i for t, i in made["model"]["vocab"].items()}
-        self.special = {t["content"]: t["id"] for t in made.get("added_tokens", [])}
-        self.spelling = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self._made = json.loads(text)
+        self.special = {t["content"]: t["id"] for t in self._made.get("added_tokens", [])}
+        self._ids = {self._spell(t): i for t, i in self._made["model"]["vocab"].items()}
+        self.spelling = {i: t for t, i in self._ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.tokens: dict[bytes, int] = {}
+
+    @staticmethod
+    def _spell(token: str, letters: dict[str, int] = byte_letters()) -> bytes:
+        return bytes(letters[c] for c in token)
+
+    def _prepare(self) -> None:
+        """What only encoding needs: merges, known pairs and words."""
+        ids, merges = self._ids, self._made["model"]["merges"]
         self.ranks: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
-        for rank, pair in enumerate(made["model"]["merges"]):
-            a, b = (spell(t) for t in (pair if isinstance(pair, list) else pair.split(" ")))
+        for rank, pair in enumerate(merges):
+            a, b = (self._spell(t) for t in (pair if isinstance(pair, list) else pair.split(" ")))
             self.ranks[ids[a], ids[b]] = rank
             self.halves.setdefault(ids[a + b], (ids[a], ids[b], rank))
         self._edges: tuple[dict, dict] = ({}, {})
@@ -71,6 +78,7 @@ class Vocabulary:
         self.packed = {i: i.to_bytes(4, "little") for i in self.spelling}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self._made = self._ids = None
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The pieces that stand at a token's right (1) or left (0) end while it is merged, each with the rank that ends it."""
@@ -128,6 +136,8 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, packed as little-endian unsigned 32-bit integers."""
+        if not self.tokens:
+            self._prepare()
         for known in (self.words, self.pieces, self._follows):
             if len(known) >= KNOWN:
                 known.clear()
