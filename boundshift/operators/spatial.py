@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boundshift.functions.geo import inside_by_edges, polygon_area, project_geometry, segments
+from boundshift.functions.geo import inside_by_edges, project_geometry, segments
 from boundshift.sources.boundaries import LONLAT, parse_features
 
 DEFAULT_CELL_M = 1000.0

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Upper bound on the ordered spelling rules turned into one column expression.
 MAX_ALIAS_RULES = 10_000
