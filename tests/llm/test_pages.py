@@ -5,7 +5,6 @@ import zstandard
 
 from boundshift.llm import warc
 from boundshift.llm.html_density import extracted, main_text
-from boundshift.session import shared_folder
 
 STORY = "The council met on Monday and spoke about the bridge for a long time, then it voted."
 
@@ -35,7 +34,7 @@ def test_odd_pages(spark):
 def test_archives_round_trip(spark):
     html = [page(f"<article><p>{STORY * (i % 7)}</p></article>") for i in range(60)] + [None, "", "é🙂\r\n\r\n", "x" * 300_000]
     rows = [(100 - i, f"http://example.org/{i}", h) for i, h in enumerate(html)] + [(None, None, "no id")]
-    folder = f"{shared_folder(spark)}/archive-test"
+    folder = warc.new_archive_folder(spark)
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), folder)
     got = {r.page: r for r in warc.read_archives(spark, folder).collect()}
     firsts = {}
@@ -50,13 +49,13 @@ def test_archives_round_trip(spark):
 
 
 def test_archive_is_made_of_plain_frames(spark):
-    folder = f"{shared_folder(spark)}/frame-test"
+    folder = warc.new_archive_folder(spark)
     warc.write_archives(spark.createDataFrame([(1, "u", "<p>x")], "page_id long, url string, html string").coalesce(1), folder)
     data = bytes(spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).orderBy("length", ascending=False).first().content)
     assert data[:4] == (0x184D2A5D).to_bytes(4, "little")
     size = int.from_bytes(data[4:8], "little")
     packed = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[8 : 8 + size]))
     assert packed.decompressobj().decompress(data[8 + size + 9 :]).startswith(b"WARC/1.1\r\nWARC-Type: response")
-    empty = f"{shared_folder(spark)}/empty-test"
+    empty = warc.new_archive_folder(spark)
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty)
     assert warc.read_archives(spark, empty).count() == 0
