@@ -35,17 +35,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and every row without an id.
+    """Keep the document with the smallest id of each near-duplicate group; one without an id comes last.
 
-    Rows that repeat the id and text of a kept document are dropped too.
+    A document is an id with its text: different texts under one id, or under
+    none, are judged apart, and rows that repeat both count as copies.
     """
-    groups = near_duplicates.duplicate_components(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").join(others, "doc_id", "left_anti")
-    apart = written(others.withColumn("stays", F.lit(False)).unionByName(repeated.withColumn("stays", F.lit(True))), "apart")
-    single = docs.join(apart.select("doc_id"), "doc_id", "left_anti")
-    first = docs.join(written(apart.where("stays").select("doc_id"), "repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.select(columns(docs)).unionByName(first.select(columns(docs)))
+    key = "key of the document"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    found = near_duplicates.duplicate_components(keyed, id_col=key).groupBy(key)
+    groups = written(found.agg(F.first("component_id").alias("group"), F.count("*").alias("copies")), "groups")
+    others = groups.where(F.col(key) != F.col("group"))
+    members = others.select(key, "group").union(others.select("group", "group").distinct())
+    ranks = keyed.select(key, F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col(key).alias("key")).alias("rank")).distinct()
+    first = members.join(ranks, key).groupBy("group").agg(F.min("rank").alias("rank")).select(F.col("rank.key").alias(key))
+    leaving = written(members.select(key).join(first, key, "left_anti"), "leaving")
+
+    repeated = written(groups.where("copies > 1").select(key).join(leaving, key, "left_anti"), "repeated")
+    single = keyed.join(written(leaving.union(repeated), "apart"), key, "left_anti")
+    once = keyed.join(repeated, key, "left_semi").dropDuplicates([key])
+    return single.select(columns(docs)).unionByName(once.select(columns(docs)))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,14 @@ def test_stages_keep_clean_documents(spark, prose, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == texts.keys()
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, prose):
+    rows = [(1, prose(80, 1)), (2, prose(80, 1)), (2, prose(80, 2)), (3, prose(80, 3)), (3, prose(80, 3)), (None, prose(80, 3)), (None, prose(80, 4)), (None, prose(80, 4)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    wanted = [(1, prose(80, 1)), (2, prose(80, 2)), (3, prose(80, 3)), (None, prose(80, 4)), (None, None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, wanted))
+
+
 def test_jobs_cover_every_row(spark, small_dir):
     docs, pages = (spark.read.parquet(f"{small_dir}/{t}.parquet").count() for t in ("documents", "pages"))
     for job, rows in ((queries.document_quality, docs), (queries.document_languages, docs), (queries.tokenizer_quality, docs), (queries.page_texts, pages)):
