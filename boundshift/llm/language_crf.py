@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from boundshift.llm.shingles import mix, slices, word_fingerprints
+from boundshift.llm.shingles import mix, text_slices, word_fingerprints
 from boundshift.session import written
 
 # About so many labelled documents of each language are learned from.
@@ -39,7 +39,7 @@ PIECES = re.compile(r"[^\W\d_]+|[.!?\n]")
 UNKNOWN = "und"
 
 # A task forgets its known words when it holds this many.
-KNOWN = 500_000
+KNOWN = 250_000
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -202,10 +202,9 @@ def languages(docs: DataFrame, model: Model, text_col: str = "text", language: s
     def run(batches):
         own = Model(*shared.value)
         for batch in batches:
-            texts = batch.column(place).to_pylist()
-            shares = np.concatenate([np.zeros((0, len(own.languages))), *(own.shares(texts[span]) for span in slices(texts))])
-            best = shares.argmax(axis=1) if own.languages else np.zeros(len(texts), int)
-            top = shares[np.arange(len(texts)), best] if own.languages else np.zeros(len(texts))
+            shares = np.concatenate([np.zeros((0, len(own.languages))), *(own.shares(texts) for _, texts in text_slices(batch.column(place)))])
+            best = shares.argmax(axis=1) if own.languages else np.zeros(batch.num_rows, int)
+            top = shares[np.arange(batch.num_rows), best] if own.languages else np.zeros(batch.num_rows)
             names = [own.languages[i] if s > 0 else UNKNOWN for i, s in zip(best, top)]
             yield pa.record_batch([*batch.columns, pa.array(names, pa.string()), pa.array(np.minimum(top, 1.0), pa.float64())], schema=pa.schema([*batch.schema, (language, pa.string()), (score, pa.float64())]))
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from boundshift.llm.shingles import WORD, mix, shingle_fingerprints, slices
+from boundshift.llm.shingles import WORD, mix, shingle_fingerprints, text_slices
 from boundshift.session import written
 
 # 32 bands of 5 coordinates: two documents at a similarity of 0.8 share a
@@ -58,10 +58,10 @@ def band_keys(coordinates: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sign(texts: list[str | None], size: int, bands: int, rows: int) -> Iterator[tuple[list, list, np.ndarray]]:
+def _sign(texts: pa.Array, size: int, bands: int, rows: int) -> Iterator[tuple[list, list, np.ndarray]]:
     """(set sizes, set keys, band keys) for a slice of texts at a time; empty sets have no key."""
-    for part in slices(texts):
-        shingles, begins = shingle_fingerprints(texts[part], size)
+    for _, part in text_slices(texts):
+        shingles, begins = shingle_fingerprints(part, size)
         sets = [np.unique(shingles[a:b]) for a, b in zip(begins, begins[1:])]
         sizes = np.array([len(s) for s in sets])
         keys = np.zeros((len(sets), bands), np.int64)
@@ -87,7 +87,7 @@ def signatures(docs: DataFrame, shingle_words: int, bands: int = BANDS, rows: in
 
     def run(batches):
         for batch in batches:
-            ids, texts, begin = batch.column(0), batch.column(1).to_pylist(), 0
+            ids, texts, begin = batch.column(0), batch.column(1), 0
             for sizes, keys, of_bands in _sign(texts, shingle_words, bands, rows):
                 n = len(sizes)
                 lists = pa.ListArray.from_arrays(np.arange(0, n * bands + 1, bands, dtype=np.int32), of_bands.ravel())
@@ -135,10 +135,10 @@ def verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity:
     def run(batches):
         own, heads = None, []
         for batch in batches:
-            head, part, rank, node, text = (c.to_pylist() for c in batch.columns)
+            head, part, rank = (c.to_pylist() for c in batch.columns[:3])
             found = []
-            for span in slices(text):
-                shingles, begins = shingle_fingerprints(text[span], shingle_words)
+            for span, texts in text_slices(batch.columns[-1]):
+                shingles, begins = shingle_fingerprints(texts, shingle_words)
                 for i, a, b in zip(range(span.start, span.stop), begins, begins[1:]):
                     if own != (head[i], part[i]):
                         own, heads = (head[i], part[i]), []
@@ -185,10 +185,10 @@ def crossing_links(buckets: DataFrame, texts: DataFrame, shingle_words: int, sim
     def run(batches):
         own, docs, parts, sets, bands = None, [], [], [], []
         for batch in batches:
-            bucket, part, block, rank, doc, component, band, text = (c.to_pylist() for c in batch.columns)
+            bucket, part, block, rank, doc, component, band = (c.to_pylist() for c in batch.columns[:-1])
             found = []
-            for span in slices(text):
-                shingles, begins = shingle_fingerprints(text[span], shingle_words)
+            for span, texts in text_slices(batch.columns[-1]):
+                shingles, begins = shingle_fingerprints(texts, shingle_words)
                 for i, a, b in zip(range(span.start, span.stop), begins, begins[1:]):
                     if own != (bucket[i], part[i], block[i]):
                         own, docs, parts, sets, bands = (bucket[i], part[i], block[i]), [], [], [], []

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Odd multipliers of the fingerprints; an odd number has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -22,6 +24,9 @@ WORD = 2**64
 # the memory of a task however long the texts of a batch are together.
 SLICE_CHARS = 1 << 20
 
+# The same for texts that are still in Arrow columns, in bytes.
+SLICE_BYTES = 1 << 18
+
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -39,6 +44,17 @@ def slices(texts: Sequence[str | None], most: int = SLICE_CHARS) -> Iterator[sli
         yield slice(begin, len(texts))
 
 
+def text_slices(column: pa.Array) -> Iterator[tuple[slice, list[str | None]]]:
+    """Consecutive slices of an Arrow column with about SLICE_BYTES each, and their texts; only these become Python objects."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(column):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield slice(begin, end), column.slice(begin, end - begin).to_pylist()
+        begin = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit numbers that spreads every input bit over the high bits."""
     x = x * np.uint64(MIX_A)
