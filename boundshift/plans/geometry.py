@@ -297,10 +297,9 @@ def approx_distinct_points(spark: SparkSession, data_dir: str, rsd: float = 0.01
 def late_arrivals_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population of each current zone delivered on time and late."""
     layers = Layers(spark, data_dir)
-    first = layers.table("census_points").agg(F.min("received_at")).first()[0]
-    cutoff = F.lit(first + LATE_AFTER) if first is not None else F.lit(None).cast("timestamp")
-    loc = layers.located().where(F.col("layer") == "current")
-    late = F.col("received_at") >= cutoff
+    cutoff = layers.table("census_points").agg((F.min("received_at") + F.lit(LATE_AFTER)).alias("cutoff"))  # a single row
+    loc = layers.located().where(F.col("layer") == "current").join(F.broadcast(cutoff))
+    late = F.col("received_at") >= F.col("cutoff")
     agg = loc.groupBy("region", F.col("zone_id").alias("target_id")).agg(
         F.coalesce(F.sum(F.when(~late, F.col("persons"))), F.lit(0)).alias("on_time"),
         F.coalesce(F.sum(F.when(late, F.col("persons"))), F.lit(0)).alias("late"),
