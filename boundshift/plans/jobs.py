@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from boundshift import sinks
 from boundshift.operators.restate import RESTATED_COLUMNS
+from boundshift.plans import geometry, inspection
 from boundshift.plans.geometry import Layers, as_overlap_edges, population_crosswalk
 from boundshift.plans.restatement import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, Inputs, published_from, published_order, share_audit
 from boundshift.session import shared_folder, written
@@ -151,6 +152,25 @@ def tidy_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{run}/long_results").select(*rows.columns)
 
 
+def report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the long results and, beside them, the rows and cells the parse drops or can't read; returns these."""
+    rejects = inspection.report_rejects(spark, data_dir)
+    run = sinks.new_run(work_dir(spark, "report_rejects"))
+    sinks.write_table(Inputs(spark, data_dir).long_results(), f"{run}/long_results", "period")
+    sinks.write_table(rejects, f"{run}/rejects")
+    sinks.commit_run(spark, run)
+    return spark.read.schema(rejects.schema).parquet(f"{run}/rejects")
+
+
+def point_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quarantined census points as a table of their own and read it back."""
+    rejects = geometry.point_rejects(spark, data_dir)
+    run = sinks.new_run(work_dir(spark, "point_rejects"))
+    sinks.write_table(rejects, f"{run}/rejects")
+    sinks.commit_run(spark, run)
+    return spark.read.schema(rejects.schema).parquet(f"{run}/rejects")
+
+
 def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch into the session's work folder and read the result back."""
     base = work_dir(spark, "restate_history")

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 
 from boundshift import sinks
-from boundshift.plans import incremental, jobs
+from boundshift.plans import geometry, incremental, inspection, jobs
 from boundshift.plans.restatement import PUBLISHED_COLUMNS, Inputs
 from boundshift.sources.tables import read_table
 
@@ -108,3 +108,12 @@ def test_crosswalk_equals_plain_python(spark, small_dir):
     expected = {k: (v, round(v / sources[k[:3]], 9)) for k, v in pairs.items() if v}
     got = {tuple(r[:4]): (r.population, round(r.fraction, 9)) for r in jobs.build_crosswalk(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_rejects_are_written_beside_the_long_results(spark, small_dir):
+    for job, rows in ((jobs.report_rejects, inspection.report_rejects), (jobs.point_rejects, geometry.point_rejects)):
+        got, wanted = job(spark, small_dir), rows(spark, small_dir)
+        assert got.columns == wanted.columns and got.count() > 0
+        assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, wanted.collect()))
+    run = sinks.latest_run(spark, jobs.work_dir(spark, "report_rejects"))
+    assert spark.read.parquet(f"{run}/long_results").count() > 0
