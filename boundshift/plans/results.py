@@ -23,9 +23,14 @@ def long_results(report_lines: DataFrame, rules: list[tuple[str, str]], parsed:
     come from the ballot's own column, else the ballot-less one (eligible and
     voters); share is 100 * votes / valid, rounded half-even to 2 places.
     """
+    return long_results_by_file(report_lines, rules, parsed).select(*LONG_RESULT_COLUMNS)
+
+
+def long_results_by_file(report_lines: DataFrame, rules: list[tuple[str, str]], parsed: DataFrame | None = None) -> DataFrame:
+    """``long_results`` with the ``file_name`` that each row comes from."""
     rows = reports.category_votes(reports.zone_ballot_rows(report_lines, rules, "results", parsed))
     return rows.select(
-        "region", "period", "source_id", "zone_name", "category", "ballot",
+        "file_name", "region", "period", "source_id", "zone_name", "category", "ballot",
         "votes", "eligible", "voters", "valid", "invalid",
         percent("votes", "valid").alias("share"),
     )
