@@ -5,38 +5,76 @@ shingles. A band is the smallest hash of a window, and a text that shares a
 band with a template is a candidate for it. A text that holds 0.8 or more of
 a template's shingles holds one of its windows unchanged if edits lie apart,
 and equal windows have equal bands, so retrieval is certain for these. A
-candidate counts if the text holds enough of the template's shingles.
+candidate counts if the text holds enough of the template's shingles. Lines
+with SPDX identifiers are read as they are.
 
 Only built-in column functions are used, and texts are never shuffled.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 
+# The GNU licenses: identifier, kind and version as their notices write them.
+GNU = (
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+)
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+BSD_GRANT = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+BSD_NAMES = "used to endorse or promote products derived from this software without specific prior written permission"
+
 # Public notices by which works name their license, with its SPDX identifier.
+# The lines of a notice are passages that may stand apart.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, kind, version in GNU),
+    *((name, f"it under the terms of the GNU {kind} Public License version {version} as published by the Free Software Foundation") for name, kind, version in GNU),
+    *((name, f"it under the terms of the GNU {kind} Public License as published by the Free Software Foundation, version {version} of the License") for name, kind, version in GNU),
+    *((f"{name}-or-later", f"it under the terms of the GNU {kind} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version") for name, kind, version in GNU),
+    ("GPL-1.0-or-later", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 1, or (at your option) any later version"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("BSD-2-Clause", BSD_GRANT),
+    ("BSD-2-Clause", "provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),  # no third condition between them
+    ("BSD-3-Clause", f"{BSD_GRANT}\n{BSD_NAMES}"),
+    ("BSD-4-Clause", f"{BSD_GRANT}\nAll advertising materials mentioning features or use of this software must display the following acknowledgement\n{BSD_NAMES}"),
+    *((f"CC-{code}-{version}", f"Licensed under CC {code} {version}.") for code, _ in CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    *((f"CC-{code}-4.0", f"licensed under a Creative Commons {terms} 4.0 International License") for code, terms in CREATIVE_COMMONS),
+    *((f"CC-{code}-3.0", f"licensed under a Creative Commons {terms} 3.0 Unported License") for code, terms in CREATIVE_COMMONS),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 )
 
+# A line that names licenses by identifier: one, or several joined by operators.
+SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
+SPDX_LINE = rf"{SPDX_TAG}[ \t]*([( \t]*{_SPDX_ID}(?:[) \t]+(?:AND|OR|WITH)[( \t]+{_SPDX_ID})*)"
+
+
+def spdx_names(text: Column) -> Column:
+    """The licenses of a text's SPDX lines, without exceptions, by the names that TEMPLATES has."""
+    named = F.array_join(F.regexp_extract_all(text, F.lit(SPDX_LINE), 1), " AND ")
+    plain = F.regexp_replace(named, rf"\bWITH[( \t]+{_SPDX_ID}", "")
+    own = F.filter(F.split(plain, r"[() \t]+"), lambda x: ~x.isin("", "AND", "OR", "NONE", "NOASSERTION"))
+    later = lambda x: F.regexp_replace(x, r"^([AL]?GPL-[0-9.]+)\+$", "$1-or-later")
+    own = F.transform(own, lambda x: F.regexp_replace(later(x), r"^([AL]?GPL-[0-9.]+)-only$", "$1"))
+    return F.when(text.contains(SPDX_TAG), own).otherwise(F.array().cast("array<string>"))
+
 
 def shingles(text: Column) -> Column:
     """Hashes of all runs of SHINGLE_WORDS words, in text order; words are runs of letters and digits in lower case."""
@@ -69,31 +107,55 @@ def licensed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", te
              containment: float = 0.8) -> DataFrame:
     """(``id_col``, licenses) for every row: the sorted identifiers of all licenses that the text names.
 
-    Of notices that share words, as those of two versions of a license do, the
-    one that a text holds more of counts, or both if there's no difference.
-    Null texts and texts under SHINGLE_WORDS words name none. A template
-    needs SHINGLE_WORDS words or more.
+    Notices share words, as those of two versions of a license do. One that a
+    text holds less of than of another counts only if most of what it has
+    besides the other is there too, and one that is part of another doesn't
+    count beside it. Null texts name none. Each line of a template needs
+    SHINGLE_WORDS words or more.
     """
     # The templates are constants; their hashes come from the same expressions as the texts'.
-    known = docs.sparkSession.createDataFrame(templates, "name string, notice string").select("name", shingles(F.col("notice")).alias("own"))
-    known = known.select("name", F.array_distinct("own").alias("own"), *[bands(F.col("own"), s).alias(f"of_{s}") for s in (1, 2, 4)]).collect()
+    lines = [(i, line) for i, (_, notice) in enumerate(templates) for line in notice.split("\n")]
+    known = docs.sparkSession.createDataFrame(lines, "template int, line string").select("template", shingles(F.col("line")).alias("own"))
+    known = known.select("template", "own", *[bands(F.col("own"), s).alias(f"of_{s}") for s in (1, 2, 4)]).collect()
+    held_by = [sorted({h for k in known if k["template"] == i for h in k["own"]}) for i in range(len(templates))]
 
-    rows = docs.select(F.col(id_col), shingles(F.coalesce(F.col(text_col), F.lit(""))).alias("one"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col), shingles(text).alias("one"), spdx_names(text).alias("tagged"))
     rows = rows.withColumn("two", bands(F.col("one"), 2))
     rows = rows.withColumn("four", F.zip_with("two", F.slice("two", F.lit(3), F.greatest(F.size("two") - 2, F.lit(0))), lambda a, b: F.least(a, b)))
     column = {1: "one", 2: "two", 4: "four"}
-    longs = lambda values: F.array(*[F.lit(v) for v in values]).cast("array<bigint>")
-    met = {s: sorted({b for t in known if window_size(len(t["own"])) == s for b in t[f"of_{s}"] if b is not None}) for s in column}
+    longs = lambda values: F.from_json(F.lit(str(list(values))), "array<bigint>")
+    met = {s: sorted({b for k in known if window_size(len(k["own"])) == s for b in k[f"of_{s}"] if b is not None}) for s in column}
     candidate = F.lit(False)
     for size, values in met.items():
         if values:
             candidate = candidate | F.arrays_overlap(column[size], longs(values))
-    shares = F.array(*[F.size(F.array_intersect(longs(t["own"]), F.col("one"))) / len(t["own"]) for t in known])
-    rows = rows.select(id_col, F.when(candidate, shares).alias("held"))
-    named = []
-    for i, t in enumerate(known):
-        rivals = [j for j, other in enumerate(known) if not set(t["own"]).isdisjoint(other["own"])]
-        best = F.array_max(F.array(*[F.get("held", F.lit(j)) for j in rivals]))
-        share = F.get("held", F.lit(i))
-        named.append(F.when((share >= containment) & (share >= best), F.lit(t["name"])))
-    return rows.select(id_col, F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))).alias("licenses"))
+    notices = F.from_json(F.lit(json.dumps([{"name": name, "own": own} for (name, _), own in zip(templates, held_by)])), "array<struct<name string, own array<bigint>>>")
+
+    def named(found: Column, run: Column) -> Column:
+        """The names of the notices that the text holds; ``run`` has the ``found`` shingles at all their places, in order."""
+        share = lambda own, some: F.size(F.array_intersect(own, some)) / F.size(own)
+
+        def place(own: Column) -> Column:
+            """The share and the shingles of a notice where the text holds most of it, so that two others don't add up to it."""
+            stretch = lambda i: F.slice(run, i, F.size(own) + F.floor(F.size(own) / 4).cast("int"))
+            return F.array_max(F.transform(F.sequence(F.lit(1), F.size(run)), lambda i: F.struct(share(own, stretch(i)).alias("share"), F.array_intersect(own, stretch(i)).alias("found"))))
+
+        likely = F.filter(notices, lambda t: share(t["own"], found) >= containment)
+        placed = F.transform(likely, lambda t: F.struct(t["name"].alias("name"), t["own"].alias("own"), place(t["own"]).alias("at")))
+        held = F.filter(placed, lambda t: t["at"]["share"] >= containment)
+
+        def explained(t: Column, r: Column) -> Column:
+            """Whether the notice ``t`` is there only as far as ``r`` is."""
+            rest = F.array_except(t["own"], r["own"])
+            part = (F.size(rest) == 0) & (F.size(r["own"]) > F.size(t["own"]))
+            less = (r["at"]["share"] > t["at"]["share"]) & (2 * F.size(F.array_intersect(rest, t["at"]["found"])) <= F.size(rest))
+            return F.arrays_overlap(t["own"], r["own"]) & (part | less)
+
+        return F.element_at(F.transform(F.array(held), lambda all_held: F.transform(F.filter(all_held, lambda t: ~F.exists(all_held, lambda r: explained(t, r))), lambda t: t["name"])), 1)
+
+    every = longs(sorted({h for own in held_by for h in own}))
+    bound = lambda value, then: F.element_at(F.transform(F.array(value), then), 1)
+    names = bound(F.array_intersect(every, F.col("one")), lambda found: bound(F.filter("one", lambda h: F.array_contains(found, h)), lambda run: named(found, run)))
+    noticed = F.when(candidate, names).otherwise(F.array().cast("array<string>"))
+    return rows.select(id_col, F.array_sort(F.array_distinct(F.concat(noticed, "tagged"))).alias("licenses"))

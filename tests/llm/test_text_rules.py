@@ -48,6 +48,26 @@ def test_license_notices(spark, prose):
     assert got == {i: [name] for i, (name, _) in enumerate(license_scan.TEMPLATES)} | {90: [], 91: [], 92: [], 93: ["Apache-2.0"]}
 
 
+def test_license_headers_of_every_version(spark, prose):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version. See the GNU General Public License for more details."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce it in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE AUTHOR"
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED"
+    kernel = "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."
+    cases = [
+        (gnu.format("General", 2), ["GPL-2.0-or-later"]), (gnu.format("General", 3), ["GPL-3.0-or-later"]), (gnu.format("Lesser General", "2.1"), ["LGPL-2.1-or-later"]),
+        (gnu.format("Lesser General", 3), ["LGPL-3.0-or-later"]), (gnu.format("Affero General", 3), ["AGPL-3.0-or-later"]), (kernel, ["GPL-2.0"]),
+        (gnu.format("General", 2) + gnu.format("Lesser General", 3).replace("at your option", "if you like"), ["GPL-2.0-or-later", "LGPL-3.0-or-later"]),
+        (gnu.format("General", 2) + " " + gnu.format("Affero General", 3), ["AGPL-3.0-or-later", "GPL-2.0-or-later"]),
+        (bsd.format(""), ["BSD-2-Clause"]), (bsd.format(third), ["BSD-3-Clause"]), (bsd.format("") + bsd.format(third), ["BSD-2-Clause", "BSD-3-Clause"]), (isc, ["ISC"]),
+        ("// SPDX-License-Identifier: MIT\n", ["MIT"]), ("SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR LGPL-2.1+. Then", ["GPL-2.0", "LGPL-2.1-or-later"]),
+        ("SPDX-License-Identifier: NONE\nSPDX-License-Identifier: Zlib AND (ISC OR 0BSD)", ["0BSD", "ISC", "Zlib"]),
+    ]
+    docs = spark.createDataFrame([(i, f"{prose(50, i)}\n{text} {prose(30)}") for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in license_scan.licensed(docs).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_languages_of_held_out_and_mixed_text(spark):
     # Made-up languages that differ in their syllables.
     tongues = {"aa": ("ka", "lom", "tir", "ush"), "bb": ("être", "oui", "ché", "lan"), "cc": ("ung", "heit", "der", "sch")}
