@@ -8,7 +8,8 @@ between the core and the body belongs to the article too.
 
 What a page marks as no article (menus, footers, forms, adverts, comments
 and the like) is left out before anything is measured, so that a long footer
-can't outweigh a short article.
+can't outweigh a short article. Names can mislead: what may as well be named
+for its subject stays if it is prose, and so does what wraps the article.
 """
 
 from __future__ import annotations
@@ -31,13 +32,21 @@ RAW = set("script style textarea title noscript iframe xmp noembed noframes".spl
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 
 # Elements, roles and words of classes and ids that mark what isn't the article.
-NOISE_TAGS = RAW | set("nav footer aside form head template svg math canvas object audio video button select datalist dialog menu".split())
+NOISE_TAGS = RAW | set("nav footer aside head template svg math canvas object audio video button select datalist dialog menu".split())
 NOISE_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar toolbar".split())
 NOISE_WORDS = set(
-    "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup "
-    "modal overlay newsletter subscribe signup login sidebar aside menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer "
-    "comment comments commentlist disqus respond replies share sharing social related recommended teaser teasers widget toolbar masthead".split()
+    "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo cookie cookies consent gdpr popup "
+    "modal newsletter subscribe signup login sidebar aside nav navbar breadcrumb breadcrumbs pagination pager footer "
+    "comment comments commentlist disqus respond replies recommended teaser teasers masthead".split()
 )
+# Words that name a subject as often as a part of the page.
+AMBIGUOUS_WORDS = set("promotion banner notice overlay menu navigation share sharing social related widget toolbar".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+
+# Marks of elements: none, a word that prose outweighs, a name that a wrapper of the article may have, and a certain one.
+PLAIN, AMBIGUOUS, NAMED, CERTAIN = range(4)
+# Characters that make a block of text prose rather than a label, and the share of links that it may have.
+PROSE_CHARS, PROSE_LINKS = 40, 0.25
 
 # Which open elements a new one closes, if they aren't shielded by one of the others.
 BLOCKS = set("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
@@ -51,26 +60,58 @@ SHIELDS = set("ul ol dl table button object article section div main body html".
 class Element:
     """An element with its text, children and measures."""
 
-    __slots__ = ("name", "parent", "parts", "noise", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "parts", "noise", "chars", "tags", "link_chars", "link_tags", "density", "total", "flow", "prose", "free", "title")
 
-    def __init__(self, name: str, parent: Element | None, noise: bool = False):
+    def __init__(self, name: str, parent: Element | None, noise: int = PLAIN):
         self.name, self.parent, self.noise = name, parent, noise
         self.parts: list[Element | str] = []
 
 
-def is_noise(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is marked as something other than the article."""
+def mark(name: str, attributes: str, in_article: bool) -> int:
+    """How surely an element is marked as something other than the article."""
     if name in NOISE_TAGS or name == "header" and not in_article:
-        return True
+        return CERTAIN
+    least = NAMED if name == "form" else PLAIN
     if not attributes.strip() or name in ("html", "body", "main"):
-        return False
+        return least
     own = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     if "hidden" in own or own.get("aria-hidden", "").lower() == "true" or re.search(r"display\s*:\s*none", own.get("style", "")):
-        return True
+        return CERTAIN
     if own.get("role", "").lower() in NOISE_ROLES:
-        return True
-    words = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{own.get('class', '')} {own.get('id', '')}").lower()
-    return not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+        return CERTAIN
+    # Headings, and sections of an article, have ids made from heading texts.
+    anchor = name in HEADINGS or name == "section" and in_article
+    names = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{own.get('class', '')} {'' if anchor else own.get('id', '')}").lower()
+    words = re.split(r"[^a-z]+", names)
+    return NAMED if not NOISE_WORDS.isdisjoint(words) else max(least, AMBIGUOUS) if not AMBIGUOUS_WORDS.isdisjoint(words) else least
+
+
+def settle(top: Element) -> None:
+    """Clear the marks of elements in ``top``, the marked article or else the page, that are prose or wrap the article."""
+    order, stack = [], [top]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack.extend(x for x in reversed(node.parts) if isinstance(x, Element) and x.noise != CERTAIN)
+    if not any(x.noise for x in order):
+        return
+    for node in reversed(order):
+        inner = [x for x in node.parts if isinstance(x, Element) and x.noise != CERTAIN]
+        own = sum(len("".join(x.split())) for x in node.parts if isinstance(x, str))
+        node.chars = own + sum(x.chars for x in inner)
+        node.link_chars = node.chars if node.name == "a" else sum(x.link_chars for x in inner)
+        # Characters outside links that run on in one block; blocks of prose, and these with headings, that no marked element has.
+        node.flow = 0 if node.name == "a" else own + sum(x.flow for x in inner if x.name in INLINE)
+        node.prose = sum(x.prose for x in inner if not x.noise) + (node.name not in INLINE and node.flow >= PROSE_CHARS)
+        node.free = sum(x.free for x in inner if not x.noise) + (node.name not in INLINE and node.flow >= PROSE_CHARS or node.name in HEADINGS)
+        node.title = node.name == "h1" or any(x.title for x in inner)
+        if node.noise == AMBIGUOUS and node.link_chars <= PROSE_LINKS * node.chars and (node.prose or node.name in HEADINGS):
+            node.noise = PLAIN
+    most, free = (top.chars - top.link_chars) / 2, top.free
+    for node in order:
+        if node.noise and node.chars - node.link_chars > most and (node.title or not free) and any(isinstance(x, Element) and x.name not in INLINE for x in node.parts):
+            node.noise = PLAIN
+            free += node.free
 
 
 def parsed(html: str) -> Element:
@@ -84,6 +125,7 @@ def parsed(html: str) -> Element:
         if text:
             node.parts.append(unescape(text))
         if not tag:
+            settle(article or root)
             return root
         at, name = tag.end(), (tag[2] or "").lower()
         if not name or name == "html":
@@ -102,12 +144,12 @@ def parsed(html: str) -> Element:
             if up.name in SHIELDS:
                 break
             up = up.parent
-        new = Element(name, node, is_noise(name, tag[3], article is not None))
+        new = Element(name, node, mark(name, tag[3], article is not None))
         node.parts.append(new)
         if name in ("article", "main") and article is None and not new.noise:
             article, up = new, node
             while up:  # a wrapper that is named for a part of it
-                up.noise, up = False, up.parent
+                up.noise, up = PLAIN, up.parent
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(html, at)
             at = end.start() if end else len(html)

@@ -24,6 +24,18 @@ def test_article_without_marks_of_its_own():
     assert main_text(html) == f"Bridge\n{STORY}\n{STORY}"
 
 
+def test_names_that_mislead():
+    parts = f'<h1>Bridge</h1><p>{STORY}</p><h2 id="sharing-data">Sharing data</h2><p>{STORY}</p>'
+    text = f"Bridge\n{STORY}\nSharing data\n{STORY}"
+    section = f'<section id="navigation"><h2>Navigation</h2><p>{STORY}</p></section><div class="social-history"><p>{STORY}</p></div><div class="share"><a href="/s">Share</a> this</div>'
+    assert main_text(page(f"<article>{parts}{section}</article>")) == f"{text}\nNavigation\n{STORY}\n{STORY}"
+    comments = f'<div class="comments"><p>{STORY * 3}</p><p>{STORY * 9}</p></div>'
+    for wrapper in ('<div class="has-sidebar">{}</div>', '<form action="/">{}</form>', '<form><div class="menu-open">{}</div></form>'):
+        assert main_text(page(wrapper.format(f'<div>{parts}</div><div class="sidebar"><p>{STORY}</p></div>{comments}'))) == text
+    assert main_text(page(f"<div>{parts}</div>{comments}")) == text
+    assert main_text(page(f'<div class="ad"><p>{STORY}</p></div><article><h1>Bridge</h1><p>Short.</p></article><div class="banner"><p>{STORY}</p></div>')) == "Bridge\nShort."
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<", "a < b", "<p>x", "<script>x", "&am", "<!-- x", "<p>a<p" )] == ["", "", "<", "a < b", "x", "", "&am", "", "a"]
     assert main_text("<div>" * 3000 + "deep") == "deep"
