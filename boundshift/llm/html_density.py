@@ -4,7 +4,8 @@ Every element of a page gets its characters per tag, lowered the more of
 them stand in links. Prose has a high density, menus and teasers a low one.
 The element whose children have the largest sum of densities is the core of
 the article; around it, what is at least as dense as the thinnest element
-between the core and the body belongs to the article too.
+between the core and the body belongs to the article too, and so does any
+prose beside the core, however short.
 
 What a page marks as no article (menus, footers, forms, adverts, comments
 and the like) is left out before anything is measured, so that a long footer
@@ -42,6 +43,7 @@ NOISE_WORDS = set(
 # Words that name a subject as often as a part of the page.
 AMBIGUOUS_WORDS = set("promotion banner notice overlay menu navigation share sharing social related widget toolbar".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = set("p blockquote pre".split())
 
 # Marks of elements: none, a word that prose outweighs, a name that a wrapper of the article may have, and a certain one.
 PLAIN, AMBIGUOUS, NAMED, CERTAIN = range(4)
@@ -184,6 +186,19 @@ def measure(root: Element) -> list[Element]:
     return order
 
 
+def is_prose(node: Element) -> bool:
+    """Whether an element has paragraphs, short ones too, and few links."""
+    if not node.chars or node.link_chars > PROSE_LINKS * node.chars:
+        return False
+    stack = [node]
+    while stack:
+        x = stack.pop()
+        if x.name in PARAGRAPHS and x.chars > x.link_chars:
+            return True
+        stack.extend(y for y in x.parts if isinstance(y, Element) and not y.noise)
+    return sum(len("".join(x.split())) for x in node.parts if isinstance(x, str)) >= PROSE_CHARS
+
+
 def article_parts(root: Element) -> tuple[Element, set[int]]:
     """The element around the article, and the ids of its parts that don't belong to it."""
     order = measure(root)
@@ -194,11 +209,13 @@ def article_parts(root: Element) -> tuple[Element, set[int]]:
     threshold = min(x.density for x in path if x.name != "html" or x is core)
     marked = [i for i, x in enumerate(path) if x.name in ("article", "main")]
     top = marked[0] if marked else 0  # a marked article is whole
-    dropped = set()
+    dropped, beside_core = set(), not marked
     for inner, outer in zip(path[top:], path[top + 1 :]):
-        for x in outer.parts:
-            if isinstance(x, Element) and x is not inner and not x.noise and x.density < threshold and not re.fullmatch("h[1-6]", x.name):
+        others = [x for x in outer.parts if isinstance(x, Element) and x is not inner and not x.noise]
+        for x in others:
+            if x.density < threshold and x.name not in HEADINGS and not (beside_core and is_prose(x)):
                 dropped.add(id(x))
+        beside_core = beside_core and not any(x.chars for x in others)  # a wrapper of the core alone stands for it
     return path[-1], dropped
 
 

@@ -24,6 +24,16 @@ def test_article_without_marks_of_its_own():
     assert main_text(html) == f"Bridge\n{STORY}\n{STORY}"
 
 
+def test_short_section_beside_a_long_one():
+    long, short = STORY * 5, "The bridge opens in May, the mayor said on Tuesday evening."
+    first = f'<div><p>{long} <a href="/b">How every member of the council voted on it</a></p>{f"<p>{long}</p>" * 9}</div>'
+    second = f"<div><h2>Opening</h2><p>{short}</p><p>{short}</p></div>"
+    text = "\n".join([f"{long} How every member of the council voted on it", *[long] * 9, "Opening", short, short])
+    links = '<div><p><a href="/1">One more story</a></p><p><a href="/2">Another story</a></p></div>'
+    assert main_text(page(f"<div>{first}{second}{links}</div>")) == text
+    assert main_text(page(f"<div><div>{first}</div>{second}{links}</div>")) == text
+
+
 def test_names_that_mislead():
     parts = f'<h1>Bridge</h1><p>{STORY}</p><h2 id="sharing-data">Sharing data</h2><p>{STORY}</p>'
     text = f"Bridge\n{STORY}\nSharing data\n{STORY}"
