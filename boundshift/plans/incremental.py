@@ -63,7 +63,8 @@ def current_table(spark: SparkSession, base: str) -> DataFrame:
     runs = [f"{base}/{n}" for n in names if not n.startswith((".", "_"))]
     if not runs:
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    increment = F.regexp_extract("_metadata.file_path", r"/(run-[^/]+)/", 1).alias("increment")
+    # The base may lie in a run folder itself.
+    increment = F.regexp_extract("_metadata.file_path", r"/(run-[^/]+)/(?:rows|pairs)/[^/]+$", 1).alias("increment")
     pairs = spark.read.schema("region string, period int").parquet(*[f"{r}/pairs" for r in runs]).select("region", "period", increment)
     newest = pairs.groupBy("region", "period").agg(F.max("increment").alias("increment"))
     rows = spark.read.schema(PUBLISHED_SCHEMA).parquet(*[f"{r}/rows" for r in runs]).select(*PUBLISHED_COLUMNS, increment)

@@ -65,6 +65,17 @@ def test_newest_increment_may_be_empty(spark, small_dir):
     assert empty.count() == 0 and dict(empty.dtypes)["votes"] == "bigint"
 
 
+def test_newest_increment_under_a_run_folder(spark):
+    base = sinks.new_run(tempfile.mkdtemp(prefix="increments-"))
+    for votes in (100.0, 200.0):
+        table = spark.createDataFrame([("r", 1949, 1, "Z", "a", 1, votes, 1, 1, 1, 0, "1", "1")], jobs.PUBLISHED_SCHEMA)
+        run = sinks.new_run(base)
+        table.write.parquet(f"{run}/rows")
+        table.select("region", "period").write.parquet(f"{run}/pairs")
+        sinks.commit_run(spark, run)
+    assert _rows(incremental.current_table(spark, base)) == _rows(table)
+
+
 def project(lon, lat):
     """UTM 32N by the third-order Krueger series."""
     n = 1 / (2 * 298.257223563 - 1)
