@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from boundshift.llm import (
     bpe_trie,
+    centroid_zones,
     decontamination,
     fertility,
     html_density,
@@ -23,6 +24,7 @@ from boundshift.llm import (
     near_duplicates,
     quality_pu,
     secret_ledger,
+    token_counts,
     warc,
 )
 from boundshift.sources.tables import read_table
@@ -119,3 +121,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_pu.learned(docs, read_table(spark, data_dir, "labels"), ~fold(5, 0))
     scored = quality_pu.scored(docs.select("doc_id", fold(5, 0).alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings, and how tight they are."""
+    found = centroid_zones.clustered(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 64, seed="3")
+    inertia = F.array(*map(F.lit, found.inertia)).cast("array<bigint>")
+    digests = F.array(*[F.sha2(F.lit(",".join(map(str, c))), 256) for c in found.centroids]).cast("array<string>")
+    return found.members.select(
+        "vec_id", "cluster", "distance", F.get(inertia, F.col("cluster")).alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"), F.get(digests, F.col("cluster")).alias("centroid_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a window of 4,096 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = token_counts.with_token_counts(docs, model_file or tokenizer_file("piece_bpe_32k.model"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
