@@ -71,7 +71,7 @@ def frequent_pieces(docs: DataFrame, text_col: str) -> list[str]:
         yield pa.record_batch([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "times"])
 
     total: Counter[str] = Counter()
-    for row in drawn.mapInArrow(count, "piece string, times long").where("times > 1").toLocalIterator():
+    for row in drawn.mapInArrow(count, "piece string, times long").where("times > 1").collect():  # bounded by the drawn documents
         total[row["piece"]] += row["times"]
     return [p for p, _ in total.most_common(TABLE_PIECES)]
 
@@ -99,7 +99,7 @@ def with_token_counts(docs: DataFrame, model_file: str, text_col: str = "text",
                     known = list(map(table.get, cut))
                     total = sum(filter(None, known))
                     rare = [p for p, n in zip(cut, known) if n is None]
-                    fresh = list(set(rare) - cache.keys())
+                    fresh = [p for p in set(rare) if p not in cache]
                     if fresh:
                         held += sum(map(len, fresh))
                         cache.update(zip(fresh, lengths(model, fresh)))
