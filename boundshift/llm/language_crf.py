@@ -1,8 +1,8 @@
 """Languages of the words in a text, by a linear-chain conditional random field.
 
 A sentence is a chain of words. Each word votes for the languages by its
-spelling as a whole, its first and last letters and its letter n-grams;
-learned transitions say how likely the language stays or switches from word
+spelling as a whole, its first and last letters, its letter n-grams and the
+lexicon it stands in; learned transitions say how likely the language stays or switches from word
 to word. Forward-backward gives every word a probability for each language,
 also in text that switches between them, and a document its shares.
 """
@@ -10,16 +10,17 @@ also in text that switches between them, and a document its shares.
 from __future__ import annotations
 
 import random
-import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from boundshift.llm.shingles import mix, slices, word_fingerprints
+from boundshift.llm.shingles import mix, text_slices, word_fingerprints
 from boundshift.session import written
 
 # About so many labelled documents of each language are learned from.
@@ -34,18 +35,22 @@ SWITCH_SHARE = 1 / 3
 
 EPOCHS, RATE, DECAY = 20, 0.15, 1e-6
 
-# Words of letters, and the marks that end a sentence.
-PIECES = re.compile(r"[^\W\d_]+|[.!?\n]")
+# Words of letters with their accents and vowel signs, and the marks that end a sentence.
+PIECES = regex.compile(r"\p{L}[\p{L}\p{M}]*|[.!?\n]")
 UNKNOWN = "und"
 
-# A task forgets its known words when it holds this many.
-KNOWN = 500_000
+# A word is in the lexicon of a language that has so many of its occurrences, as a number and as a share.
+LEXICON_TIMES, LEXICON_SHARE = 4, 0.9
 
+# A task forgets its known words when they have this many letters.
+KNOWN_LETTERS = 1_000_000
 
-def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(word, bucket) of all features: each word itself, its affixes of up to three letters and its letter n-grams.
 
-    A word stands between two marks, so that the affixes are the n-grams with a mark.
+def features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """(word, bucket) of all features: each word itself, its affixes of up to three letters, its letter n-grams and its lexicon.
+
+    A word stands between two marks, so that the affixes are the n-grams with
+    a mark. Each lexicon has a bucket of its own behind the hashed ones.
     """
     letters = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     owner = np.cumsum(letters == ord("<")) - 1
@@ -56,7 +61,10 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         inside = owner[: len(gram)] == owner[n - 1 :]
         owners.append(owner[: len(gram)][inside])
         buckets.append(gram[inside])
-    return np.concatenate(owners), (np.concatenate(buckets) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    hashed = (np.concatenate(buckets) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    listed = [(i, BUCKETS + lexicon[w]) for i, w in enumerate(words) if w in lexicon]
+    listed = np.array(listed, np.int64).reshape(-1, 2)
+    return np.concatenate([*owners, listed[:, 0]]), np.concatenate([hashed, listed[:, 1]])
 
 
 def summed(weights: np.ndarray, owner: np.ndarray, bucket: np.ndarray, words: int) -> np.ndarray:
@@ -110,16 +118,19 @@ class Model:
     languages: list[str]
     weights: np.ndarray
     moves: np.ndarray
+    lexicon: dict[str, int] = field(default_factory=dict)
     known: dict[str, int] = field(default_factory=dict)
+    letters: int = 0
     votes: list[np.ndarray] = field(default_factory=list)
 
     def word_votes(self, words: list[str]) -> np.ndarray:
-        if len(self.known) >= KNOWN:
-            self.known, self.votes = {}, []
-        fresh = list(set(words) - self.known.keys())
+        if self.letters >= KNOWN_LETTERS:
+            self.known, self.letters, self.votes = {}, 0, []
+        fresh = [w for w in set(words) if w not in self.known]
         if fresh:
             self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-            self.votes.append(summed(self.weights, *features(fresh), len(fresh)))
+            self.letters += sum(map(len, fresh))
+            self.votes.append(summed(self.weights, *features(fresh, self.lexicon), len(fresh)))
         if len(self.votes) > 1:
             self.votes = [np.concatenate(self.votes)]
         return self.votes[0][np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
@@ -137,6 +148,12 @@ class Model:
         return out
 
 
+def lexicons(words: list[str], marks: list[int]) -> dict[str, int]:
+    """The words that hardly any language but one uses, with that language."""
+    both, alone = Counter(zip(words, marks)), Counter(words)
+    return {w: label for (w, label), n in both.items() if n >= LEXICON_TIMES and n >= LEXICON_SHARE * alone[w]}
+
+
 def fit(texts: list[str], labels: list[str], seed: int = 1) -> Model:
     """Learn from texts in one language each, by the gradient of the chains' likelihood."""
     languages, dice = sorted(set(labels)), random.Random(seed)
@@ -151,12 +168,13 @@ def fit(texts: list[str], labels: list[str], seed: int = 1) -> Model:
             words += head + tail
             marks += [label] * len(head) + [other] * len(tail)
             lengths.append(len(head) + len(tail))
-    model = Model(languages, np.zeros((BUCKETS, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32))
+    size = BUCKETS + len(languages)
+    model = Model(languages, np.zeros((size, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32), lexicons(words, marks))
     if not words:
         return Model([], model.weights, model.moves)
     numbers: dict[str, int] = {}
     word = np.array([numbers.setdefault(w, len(numbers)) for w in words])
-    owner, bucket = features(list(numbers))
+    owner, bucket = features(list(numbers), model.lexicon)
     marks, lengths = np.array(marks), np.array(lengths)
     inner = np.ones(len(marks), bool)
     inner[np.cumsum(lengths) - lengths] = False
@@ -169,7 +187,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 1) -> Model:
         guess, moved = forward_backward(votes, lengths, model.moves)
         for k in range(len(languages)):
             of_word = np.bincount(word, truth[:, k] - guess[:, k], len(numbers))
-            slope = np.bincount(bucket, of_word[owner], BUCKETS) / len(word) - DECAY * model.weights[:, k]
+            slope = np.bincount(bucket, of_word[owner], size) / len(word) - DECAY * model.weights[:, k]
             past[:, k] += slope**2
             model.weights[:, k] += RATE * slope / np.sqrt(past[:, k])
         slope = (seen - moved) / len(word)
@@ -192,21 +210,26 @@ def languages(docs: DataFrame, model: Model, text_col: str = "text", language: s
     """``docs`` with the main language of each text and its share of the words.
 
     A text without letters (null and empty ones too) is "und" with a score
-    of 0, as is every text when nothing was labelled. Columns that have one
-    of the two names already are replaced.
+    of 0, as is every text when nothing was labelled. Of languages with equal
+    shares the first in the alphabet wins. Rows are judged one by one, so
+    repeated ones get equal results. Columns that have one of the two names
+    already are replaced.
     """
-    rows = docs.drop(language, score)
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.moves))
-    kind, place = StructType(rows.schema.fields + [StructField(language, StringType()), StructField(score, DoubleType())]), rows.columns.index(text_col)
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.moves, model.lexicon))
 
-    def run(batches):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = Model(*shared.value)
         for batch in batches:
-            texts = batch.column(place).to_pylist()
-            shares = np.concatenate([np.zeros((0, len(own.languages))), *(own.shares(texts[span]) for span in slices(texts))])
-            best = shares.argmax(axis=1) if own.languages else np.zeros(len(texts), int)
-            top = shares[np.arange(len(texts)), best] if own.languages else np.zeros(len(texts))
-            names = [own.languages[i] if s > 0 else UNKNOWN for i, s in zip(best, top)]
-            yield pa.record_batch([*batch.columns, pa.array(names, pa.string()), pa.array(np.minimum(top, 1.0), pa.float64())], schema=pa.schema([*batch.schema, (language, pa.string()), (score, pa.float64())]))
-
-    return rows.mapInArrow(run, kind)
+            names, tops = [], []
+            for _, texts in text_slices(batch):
+                shares = own.shares(texts)
+                top = shares.max(axis=1, initial=0)
+                best = shares.argmax(axis=1) if own.languages else top
+                names += [own.languages[i] if s > 0 else UNKNOWN for i, s in zip(best, top)]
+                tops.append(np.minimum(top, 1.0))
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *tops]))], ["language", "share"])
+
+    # Only the text goes to Python; the other columns stay where they are.
+    guess = F.arrow_udf(run, "struct<language:string,share:double>")(F.col(text_col))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (language, score)]
+    return docs.select(*kept, guess["language"].alias(language), guess["share"].alias(score))

@@ -74,7 +74,7 @@ def test_languages_of_held_out_and_mixed_text(spark):
     dice = random.Random(5)
     text = lambda t, n: " ".join("".join(dice.choice(tongues[t]) for _ in range(dice.randint(1, 3))) + "." * (dice.random() < 0.1) for _ in range(n))
     model = language_crf.fit([text(t, 60) for t in tongues for _ in range(30)], [t for t in tongues for _ in range(30)])
-    rows = [(i, text(t, 40), t) for i, t in enumerate(list(tongues) * 10)] + [(90, None, "x"), (91, "12 !", "x"), (92, "", None)]
+    rows = [(i, text(t, 40), t) for i, t in enumerate(list(tongues) * 10)] + [(90, None, "x"), (91, "12 ½ ² ③ !", "x"), (92, "", None), (90, None, "x")]
     got = language_crf.languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model).collect()
     assert all(r.lang_pred == (r.lang if r.doc_id < 90 else "und") and 0 <= r.score <= 1 for r in got)
     mixed = model.shares([f"{text('aa', 30)} {text('cc', 30)}"])[0]
@@ -82,6 +82,10 @@ def test_languages_of_held_out_and_mixed_text(spark):
     assert language_crf.languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), language_crf.fit([], [])).where("lang_pred <> 'und'").count() == 0
 
 
+def test_words_keep_their_vowel_signs():
+    assert language_crf.chains("नमस्ते दुनिया. Cafe\u0301 2nd") == [["नमस्ते", "दुनिया"], ["cafe\u0301", "nd"]]
+
+
 def test_forward_backward_equals_all_paths():
     dice = np.random.default_rng(2)
     votes, moves, lengths = dice.normal(size=(7, 3)), dice.normal(size=(3, 3)), np.array([3, 4])
