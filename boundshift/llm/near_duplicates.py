@@ -10,10 +10,11 @@ if the full sets are similar enough.
 A bucket of a band may hold any share of all documents, so its pairs are
 never listed as a whole. Equal sets are one node from the start. A node is
 first compared with the bucket head that it meets most often. Buckets that
-still hold several components then draw a new head, and only nodes of other
-components are compared with it. Where several are left after that, all
-pairs between components are compared, block by block inside the tasks.
-Pairs that are connected already can't change a component, so nothing is lost.
+still hold several components then draw new heads, round after round as long
+as these link something, and only nodes of other components are compared with
+them. Where several are left after that, all pairs between components are
+compared, block by block inside the tasks. Pairs that are connected already
+can't change a component, so nothing is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -36,6 +37,9 @@ BANDS, ROWS = 32, 5
 # The members compared with one head, or of one bucket, are dealt out in parts of about so many.
 PART_ROWS = 256
 
+# A bucket with several components draws so many heads in a round.
+HEADS = 8
+
 # Shingles of one numpy step, so that its arrays stay in the CPU's cache.
 STEP = 1 << 15
 
@@ -155,43 +159,93 @@ def verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity:
     )
 
 
-def mixed_buckets(buckets: DataFrame, parts: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components: (bucket, node, component), and a head with its component top, drawn by a hash."""
+def merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts`` (node, component) after ``links`` (head, node) join some of them; a node without a row is its own component."""
+    ends = links.select(F.col("head").alias("a"), F.col("node").alias("b"))
+    for end in ("a", "b"):
+        ends = ends.join(parts.select(F.col("node").alias(end), "component"), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = connected(ends.select("a", "b").where("a <> b"))
+    moved = parts.join(joined.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+    fresh = joined.join(parts, "node", "left_anti")
+    return written(moved.select("node", F.coalesce("into", "component").alias("component")).union(fresh.select("node", "component")), "parts")
+
+
+def mixed_buckets(buckets: DataFrame, parts: DataFrame, turn: int = 0) -> DataFrame:
+    """Members of the buckets that hold several components: (bucket, node, component, heads).
+
+    The heads are members with their components as top, drawn by hashes that
+    differ from ``turn`` to turn.
+    """
     of = buckets.select("bucket", "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     member = F.struct(F.col("node").alias("head"), F.col("component").alias("top"))
-    mixed = of.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(member, F.xxhash64("node")).alias("of"))
-    return written(of.join(mixed.where("low < high").select("bucket", "of.*"), "bucket"), "buckets")
+    heads = F.array(*[F.min_by(member, F.xxhash64("node", F.lit(HEADS * turn + k))) for k in range(HEADS)])
+    mixed = of.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), heads.alias("heads"))
+    return written(of.join(mixed.where("low < high").select("bucket", "heads"), "bucket"), "buckets")
+
+
+def size_class(size: Column | str) -> Column:
+    """A number that never falls as ``size`` grows, one more about every two percent."""
+    return F.floor(F.log(size) / float(np.log(1.02))).cast("int")
+
+
+def partner_sizes(texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """(node, own, low, high): the size class of each text's set, and those of all sets that can be similar to it.
+
+    Shingles that no other text has can't be shared, so a text with many of
+    them is similar to smaller sets at most, or to none (low over high).
+    """
+    kind = texts.select(F.col("doc").alias("node")).schema.add("shingles", ArrayType(LongType()))
+
+    def run(batches):
+        for batch in batches:
+            for span, part in text_slices(batch.column(1)):
+                shingles, begins = shingle_fingerprints(part, shingle_words)
+                sets = [np.unique(shingles[a:b]).view(np.int64) for a, b in zip(begins, begins[1:])]
+                yield pa.record_batch([batch.column(0).slice(span.start, len(sets)), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+
+    spread = texts.select("doc", "text").mapInArrow(run, kind).select("node", F.explode("shingles").alias("shingle"))
+    used = spread.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("node").alias("node"))
+    alone = used.where("texts = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    sizes = spread.groupBy("node").agg(F.count("*").alias("size")).join(alone, "node", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+    most = F.floor((F.col("size") - F.col("alone")) / similarity - F.col("alone") + 1e-6)
+    least = F.ceil(F.col("size") * similarity - 1e-6)
+    return sizes.where(most >= least).select("node", size_class("size").alias("own"), size_class(least).alias("low"), size_class(most).alias("high"))
 
 
 def crossing_links(buckets: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """All links between different components of a bucket, as (a, b).
 
-    Members outside the head's component meet all members. Both are cut into
-    parts of PART_ROWS, and each task compares one part with one other, so a
-    pair is never a row unless it is a link. A pair that shares several
-    buckets is compared in the first of its bands only.
+    Members outside the head's component meet the members whose size allows
+    a link. Both are cut into parts of PART_ROWS, and each task compares one
+    part with one other, so a pair is never a row unless it is a link. A pair
+    that shares several buckets is compared in the first of its bands only.
     """
-    outside = F.col("component") != F.col("top")
-    counts = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).alias("blocks"), F.ceil(F.count_if(outside) / PART_ROWS).alias("parts"))
-    dealt = buckets.join(counts, "bucket").withColumn("draw", F.xxhash64("node"))
+    sized = buckets.withColumn("top", F.col("heads")[0]["top"]).join(partner_sizes(texts, shingle_words, similarity), "node").withColumn("draw", F.xxhash64("node"))
+    members = sized.withColumn("class", F.col("own"))
+    outside = sized.where("component <> top").withColumn("class", F.explode(F.sequence("low", "high")))
+    keys = ["bucket", "class"]
+    parts, blocks = (rows.groupBy(*keys).agg(F.ceil(F.count("*") / PART_ROWS).alias(n), F.min("component").alias(f"low {n}"), F.max("component").alias(f"high {n}"))
+                     for rows, n in ((outside, "parts"), (members, "blocks")))
+    several = F.least("low parts", "low blocks") < F.greatest("high parts", "high blocks")
+    counts = written(parts.join(blocks, keys).where(several).select(*keys, "parts", "blocks"), "counts")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    place = [F.col("node").alias("doc"), "bucket", "component"]
-    routes = dealt.where(outside).select(*place, F.pmod("draw", "parts").alias("part"), every("blocks").alias("block"), F.lit(0).alias("rank")).union(
-        dealt.select(*place, every("parts"), F.pmod("draw", "blocks"), F.lit(1)))
-    keys = ["bucket", "part", "block"]
+    place = [F.col("node").alias("doc"), *keys, "component"]
+    routes = outside.join(counts, keys).select(*place, F.pmod("draw", "parts").alias("part"), every("blocks").alias("block"), F.lit(0).alias("rank")).union(
+        members.join(counts, keys).select(*place, every("parts"), F.pmod("draw", "blocks"), F.lit(1)))
+    keys = [*keys, "part", "block"]
     rows = texts.join(routes, "doc").select(*keys, "rank", "doc", "component", "bands", "text").repartition(*keys).sortWithinPartitions(*keys, "rank")
     kind, share = rows.select(F.col("doc").alias("a"), F.col("doc").alias("b")).schema, round(similarity * 100)
 
     def run(batches):
         own, docs, parts, sets, bands = None, [], [], [], []
         for batch in batches:
-            bucket, part, block, rank, doc, component, band = (c.to_pylist() for c in batch.columns[:-1])
+            bucket, size, part, block, rank, doc, component, band = (c.to_pylist() for c in batch.columns[:-1])
             found = []
             for span, texts in text_slices(batch.columns[-1]):
                 shingles, begins = shingle_fingerprints(texts, shingle_words)
                 for i, a, b in zip(range(span.start, span.stop), begins, begins[1:]):
-                    if own != (bucket[i], part[i], block[i]):
-                        own, docs, parts, sets, bands = (bucket[i], part[i], block[i]), [], [], [], []
+                    if own != (bucket[i], size[i], part[i], block[i]):
+                        own, docs, parts, sets, bands = (bucket[i], size[i], part[i], block[i]), [], [], [], []
                     one = np.unique(shingles[a:b])
                     if rank[i] == 0:
                         docs.append(doc[i]), parts.append(component[i]), sets.append(one), bands.append(band[i])
@@ -246,12 +300,18 @@ def duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     crowded = mixed_buckets(crowded, parts)
     texts = written(docs.join(classes.select(F.col("node").alias("doc"), "bands"), "doc").join(crowded.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi"), "texts")
-    apart = crowded.where("top <> component").select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct()
-    fresh = written(apart.join(tried, ["head", "node"], "left_anti"), "pairs")
-    links = written(links.union(verified(fresh, texts, shingle_words, similarity)), "links")
-    parts = connected(links)
+    turn = 0
+    while True:
+        apart = crowded.select("node", "component", F.explode("heads").alias("of")).where("of.top <> component")
+        apart = apart.select(F.least("of.head", "node").alias("head"), F.greatest("of.head", "node").alias("node")).distinct()
+        fresh = written(apart.join(tried, ["head", "node"], "left_anti"), "pairs")
+        found = written(verified(fresh, texts, shingle_words, similarity), "links")
+        if found.isEmpty():
+            break
+        turn, parts, tried = turn + 1, merged(parts, found), tried.union(fresh)
+        crowded = mixed_buckets(crowded, parts, turn)
 
-    parts = connected(links.union(crossing_links(mixed_buckets(crowded, parts), texts, shingle_words, similarity)))
+    parts = merged(parts, crossing_links(crowded, texts, shingle_words, similarity).toDF("head", "node"))
     return signed.select("doc", "n_shingles").join(parts.withColumnRenamed("node", "doc"), "doc", "left").select(
         F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id")
     )

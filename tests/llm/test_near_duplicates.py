@@ -40,3 +40,19 @@ def test_repeated_rows_null_ids_and_other_columns(spark, prose):
     got = sorted((r.doc_id or 0, r.component_id) for r in duplicate_components(docs).collect())
     assert got == [(0, None), (3, 3), (5, 3), (5, 3), (9, 9)]
     assert duplicate_components(docs.limit(0)).count() == 0
+
+
+def test_common_passage_links_only_similar_texts(spark, prose):
+    """A passage in all texts puts them into the same buckets; many copies of one text differ from each other by more than the limit."""
+    dice, common = random.Random(8), prose(90, 1).split()
+    texts = [" ".join([*common, *prose(dice.randint(8, 40), 10 + i).split()]) for i in range(500)]
+    base = prose(120, 2).split()
+    for _ in range(300):
+        words = list(base)
+        for _ in range(dice.randint(1, 12)):
+            words[dice.randrange(len(words))] = f"x{dice.randrange(10**9)}"
+        texts.append(" ".join(words[: dice.choice((120, 120, 110))]))
+    rows = list(enumerate(texts))
+    got = duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, 2, 80)
+    assert 50 < len({r.component_id for r in got}) < len(texts) - 100
