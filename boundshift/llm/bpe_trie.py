@@ -33,8 +33,9 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 
-# A task forgets its known pieces, words or token pairs when it holds this many.
-KNOWN = 500_000
+# A worker forgets its known pieces, words or token pairs when it holds this many.
+# It keeps them between tasks, so they take memory from whatever runs there next.
+KNOWN = 150_000
 
 
 def byte_letters() -> dict[str, int]:

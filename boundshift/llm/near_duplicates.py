@@ -38,7 +38,7 @@ BANDS, ROWS = 32, 5
 PART_ROWS = 256
 
 # A bucket with several components draws so many heads in a round.
-HEADS = 8
+HEADS = 4
 
 # Shingles of one numpy step, so that its arrays stay in the CPU's cache.
 STEP = 1 << 15
@@ -173,13 +173,15 @@ def merged(parts: DataFrame, links: DataFrame) -> DataFrame:
 def mixed_buckets(buckets: DataFrame, parts: DataFrame, turn: int = 0) -> DataFrame:
     """Members of the buckets that hold several components: (bucket, node, component, heads).
 
-    The heads are members with their components as top, drawn by hashes that
-    differ from ``turn`` to turn.
+    The heads are members of the bucket's largest component, each with this
+    component as top, drawn by hashes that differ from ``turn`` to ``turn``.
     """
     of = buckets.select("bucket", "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     member = F.struct(F.col("node").alias("head"), F.col("component").alias("top"))
     heads = F.array(*[F.min_by(member, F.xxhash64("node", F.lit(HEADS * turn + k))) for k in range(HEADS)])
-    mixed = of.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), heads.alias("heads"))
+    shares = of.groupBy("bucket", "component").agg(F.count("*").alias("members"), heads.alias("heads"))
+    largest = F.max_by("heads", F.struct("members", "component"))
+    mixed = shares.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), largest.alias("heads"))
     return written(of.join(mixed.where("low < high").select("bucket", "heads"), "bucket"), "buckets")
 
 
