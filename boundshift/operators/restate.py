@@ -13,6 +13,8 @@ the sparse vote sums, so no dense zone-by-category product is built.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,8 @@ RESTATED_COLUMNS = (
 )
 
 
-def source_totals(facts: DataFrame) -> DataFrame:
-    """The four totals per source zone and ballot, from long results rows."""
-    return facts.groupBy("region", "period", "source_id", "ballot").agg(
-        *[F.max(c).alias(c) for c in TOTALS]
-    )
-
-
-def restate(facts: DataFrame, edges: DataFrame, zone_names: DataFrame, min_votes: float = 1.0) -> DataFrame:
+def restate(facts: DataFrame, edges: DataFrame, zone_names: DataFrame, min_votes: float = 1.0,
+            within: Sequence[str] = ()) -> DataFrame:
     """Restate long results onto targets.
 
     ``facts``: region, period, source_id, category, ballot, votes and the four
@@ -41,7 +37,8 @@ def restate(facts: DataFrame, edges: DataFrame, zone_names: DataFrame, min_votes
     normalised, expanded and filtered). ``zone_names``: region, target_id, name.
     Rows whose weighted votes, rounded to 6 places, are below ``min_votes``
     are dropped. Counts are truncated after rounding to 6 places; shares are
-    taken before truncation.
+    taken before truncation. Edges may come in several versions, told apart by
+    ``within`` columns: each version restates the same facts by itself.
 
     Facts meet edges in one join and are hash-partitioned once by target
     group; the totals, the lineage and the vote sums are all aggregated on
@@ -49,8 +46,8 @@ def restate(facts: DataFrame, edges: DataFrame, zone_names: DataFrame, min_votes
     results are read and parsed a single time.
     """
     keys = ["region", "period", "source_id"]
-    group = ["region", "period", "target_id", "ballot"]
-    e = edges.select("region", "period", "source_id", "target_id", "weight")
+    group = ["region", "period", "target_id", "ballot", *within]
+    e = edges.select("region", "period", "source_id", "target_id", "weight", *within)
     joined = facts.select("region", "period", "source_id", "category", "ballot", "votes", *TOTALS).join(e, keys).repartition(
         *group
     )
@@ -69,7 +66,7 @@ def restate(facts: DataFrame, edges: DataFrame, zone_names: DataFrame, min_votes
     names = zone_names.select("region", "target_id", F.col("name").alias("zone_name"))
     joined_back = votes.join(per_target, group).join(names, ["region", "target_id"], "left")
     return joined_back.select(
-        "region", "period", "target_id", "zone_name", "category", "ballot",
+        *within, "region", "period", "target_id", "zone_name", "category", "ballot",
         truncate_count("votes_w").alias("votes"),
         percent("votes_w", "valid_w").alias("share"),
         *[truncate_count(f"{c}_w").alias(c) for c in TOTALS],

@@ -26,16 +26,17 @@ def keyed_edges(overlap_edges: DataFrame) -> DataFrame:
     )
 
 
-def normalize_weights(edges: DataFrame, by: str = "target") -> DataFrame:
+def normalize_weights(edges: DataFrame, by: str = "target", within: Sequence[str] = ()) -> DataFrame:
     """Add ``weight``: the fraction over the sum of fractions per group.
 
     ``by='target'`` sums per region, vintage and target_id (weights of a
     target add up to 1, so restated counts are weighted averages of the
     sources); ``by='source'`` sums per region, vintage and source_id, which
-    conserves totals. The weight is null when the group's sum is 0.
+    conserves totals. Edges that differ in a ``within`` column are weighted
+    apart. The weight is null when the group's sum is 0.
     """
     key = {"target": "target_id", "source": "source_id"}[by]
-    w = Window.partitionBy("region", "vintage", key)
+    w = Window.partitionBy("region", "vintage", *within, key)
     total = F.sum("fraction").over(w)
     return edges.withColumn("weight", F.when(total != 0, F.col("fraction") / total))
 
@@ -67,8 +68,13 @@ def period_edges(overlap_edges: DataFrame, zones: DataFrame, by: str = "target",
 
     Columns: region, period, vintage, source_id, target_id, weight, state.
     """
-    edges = normalize_weights(keyed_edges(overlap_edges), by)
-    expanded = with_target_state(expand_periods(edges, calendar), zones)
+    return edges_of_periods(keyed_edges(overlap_edges), zones, by, calendar)
+
+
+def edges_of_periods(edges: DataFrame, zones: DataFrame, by: str = "target", calendar: Mapping[int, Sequence[int]] = VINTAGE_PERIODS,
+                     within: Sequence[str] = ()) -> DataFrame:
+    """``period_edges`` from edges that have region, vintage, source_id, target_id and fraction; ``within`` columns are kept."""
+    expanded = with_target_state(expand_periods(normalize_weights(edges, by, within), calendar), zones)
     return covered(expanded).select(
-        "region", "period", "vintage", "source_id", "target_id", "weight", "state"
+        "region", "period", "vintage", "source_id", "target_id", "weight", "state", *within
     )

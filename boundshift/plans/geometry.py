@@ -53,33 +53,34 @@ class Layers:
         return spatial.locate(pts, self.features(), self.cell)
 
 
-def zones_per_point(located: DataFrame) -> DataFrame:
+def zones_per_point(located: DataFrame, *versions: str) -> DataFrame:
     """One row per located point: its historical zones and its current zones.
 
-    A point has at most one zone per layer, so the lists stay short.
+    A point has at most one zone per layer, so the lists stay short. Columns
+    in ``versions`` tell several versions of a historical layer apart.
     """
     is_hist = F.col("layer") == "hist"
     return located.groupBy("point_id", "region").agg(
         F.first("persons").alias("persons"),
         F.collect_list(
-            F.when(is_hist, F.struct("vintage", "zone_id", target_layer_for("vintage").alias("target_layer")))
+            F.when(is_hist, F.struct("vintage", "zone_id", target_layer_for("vintage").alias("target_layer"), *versions))
         ).alias("hist"),
         F.collect_list(F.when(~is_hist, F.struct("layer", "zone_id"))).alias("current"),
     )
 
 
-def crosswalk_sums(located: DataFrame) -> DataFrame:
-    """Population per (region, vintage, source_id, target_id); target_id is null for what lies in no current zone.
+def crosswalk_sums(located: DataFrame, *versions: str) -> DataFrame:
+    """Population per (region, vintage, source_id, target_id, ``versions``); target_id is null for what lies in no current zone.
 
     A vintage up to 1989 is paired with the west-only current layer, later
     ones with the full layer. The sums are additive over disjoint sets of
     points, which lets a stream add each batch to the previous totals.
     """
-    per_hist = zones_per_point(located).select("region", "persons", "current", F.explode("hist").alias("h"))
+    per_hist = zones_per_point(located, *versions).select("region", "persons", "current", F.explode("hist").alias("h"))
     target = F.filter("current", lambda c: c["layer"] == F.col("h")["target_layer"])
     return per_hist.groupBy(
         "region", F.col("h")["vintage"].alias("vintage"), F.col("h")["zone_id"].alias("source_id"),
-        F.try_element_at(target, F.lit(1))["zone_id"].alias("target_id"),
+        F.try_element_at(target, F.lit(1))["zone_id"].alias("target_id"), *[F.col("h")[v].alias(v) for v in versions],
     ).agg(F.sum("persons").alias("population"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boundshift.operators import weights
 from boundshift.operators.restate import RESTATED_COLUMNS, restate
 from boundshift.plans.results import long_results, official_rows
+from boundshift.session import written
 from boundshift.sources.boundaries import current_zone_attributes
 from boundshift.sources.reports import parsed_zone_rows
 from boundshift.sources.reports import report_catalog as catalog_of
@@ -54,7 +55,7 @@ class Inputs:
     def parsed(self) -> DataFrame:
         """Report body rows read once, shared by yearly and official rows."""
         if self._parsed is None:
-            self._parsed = parsed_zone_rows(self.table("report_lines"), self.rules)
+            self._parsed = written(parsed_zone_rows(self.table("report_lines"), self.rules).where("keep"), "zone-rows")
         return self._parsed
 
     @property
@@ -94,8 +95,10 @@ def share_audit(restated: DataFrame, limit: float = SHARE_SUM_LIMIT) -> DataFram
     """Zone groups (region, period, target, ballot) whose shares add up to more than ``limit``."""
     return (
         restated.groupBy("region", "period", "target_id", "ballot")
-        .agg(F.sum("share").alias("share_sum"), F.count(F.lit(1)).alias("rows"))
-        .where(F.col("share_sum") > limit)
+        # Shares have two decimal places; as such, sums are exact in any order.
+        .agg(F.sum(F.col("share").cast("decimal(18,2)")).alias("share_sum"), F.count(F.lit(1)).alias("rows"))
+        .where(F.col("share_sum") > F.lit(str(limit)).cast("decimal(18,2)"))
+        .withColumn("share_sum", F.col("share_sum").cast("double"))
     )
 
 
@@ -138,11 +141,6 @@ def restate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).restated(by="source").select(*RESTATED_COLUMNS)
 
 
-def audit_share_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restated zone groups whose rounded shares add up to more than 100.1."""
-    return share_audit(Inputs(spark, data_dir).restated())
-
-
 def publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table: second ballot, official rows for their period."""
     inputs = Inputs(spark, data_dir)
