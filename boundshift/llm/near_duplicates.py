@@ -11,7 +11,7 @@ A bucket of a band may hold any share of all documents, so its pairs are
 never listed as a whole. Equal sets are one node from the start. A node is
 first compared with the bucket head that it meets most often. Buckets that
 still hold several components then draw new heads, round after round as long
-as these link something, and only nodes of other components are compared with
+as these link enough, and only nodes of other components are compared with
 them. Where several are left after that, all pairs between components are
 compared, block by block inside the tasks. Pairs that are connected already
 can't change a component, so nothing is lost.
@@ -40,6 +40,9 @@ PART_ROWS = 256
 # A bucket with several components draws so many heads in a round.
 HEADS = 4
 
+# Rounds go on while more than this share of the comparisons with heads are links.
+WORTHWHILE = 0.01
+
 # Shingles of one numpy step, so that its arrays stay in the CPU's cache.
 STEP = 1 << 15
 
@@ -308,10 +311,12 @@ def duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
         apart = apart.select(F.least("of.head", "node").alias("head"), F.greatest("of.head", "node").alias("node")).distinct()
         fresh = written(apart.join(tried, ["head", "node"], "left_anti"), "pairs")
         found = written(verified(fresh, texts, shingle_words, similarity), "links")
-        if found.isEmpty():
+        linked = found.count()
+        if linked:
+            turn, parts, tried = turn + 1, merged(parts, found), tried.union(fresh)
+            crowded = mixed_buckets(crowded, parts, turn)
+        if linked <= fresh.count() * WORTHWHILE:
             break
-        turn, parts, tried = turn + 1, merged(parts, found), tried.union(fresh)
-        crowded = mixed_buckets(crowded, parts, turn)
 
     parts = merged(parts, crossing_links(crowded, texts, shingle_words, similarity).toDF("head", "node"))
     return signed.select("doc", "n_shingles").join(parts.withColumnRenamed("node", "doc"), "doc", "left").select(
