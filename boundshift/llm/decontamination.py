@@ -6,7 +6,8 @@ document is cut into windows that are only a little longer than its items:
 wherever an item stands, one window holds it whole and resembles it.
 Documents whose windows share a MinHash coordinate with an item are
 candidates; a candidate counts if the document really holds enough of the
-item's shingles.
+item's shingles. An item with fewer words than a shingle has none to share;
+its own words are looked up among all runs of as many words.
 
 Items are taken in blocks of bounded size, each against all documents, so
 documents are read in place and never shuffled.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from boundshift.llm.shingles import mix, shingle_fingerprints, slices
+from boundshift.llm.shingles import mix, shingle_fingerprints, slices, word_fingerprints
 
 # Of an item with between s and 2s shingles, a window of 3s has a similarity of
 # 0.25 or more when it holds 0.8 of it; 48 coordinates miss that once in 10^6.
@@ -37,15 +38,27 @@ FILTER = 1 << 20
 
 
 class Items:
-    """The shingle sets and signatures of a block of test items."""
+    """The shingle sets and signatures of a block of test items.
 
-    def __init__(self, texts: list[str | None], shingle_words: int):
-        self.words = shingle_words
-        shingles, begins = self._shingles(texts)
+    Items with fewer words than a shingle count wherever they stand, or with
+    ``short_inside`` off only where they are a text of their own.
+    """
+
+    def __init__(self, texts: list[str | None], shingle_words: int, short_inside: bool = True):
+        self.words, self.short_inside = shingle_words, short_inside
+        shingles, begins = self._shingles(texts, shingle_words)
+        counts = np.diff(word_fingerprints(texts)[1])
+        self.short = {}
+        for n in range(1, shingle_words):
+            own = np.flatnonzero(counts == n)
+            if len(own):
+                values = self._shingles([texts[i] for i in own], n)[0]
+                order = np.argsort(values, kind="stable")
+                self.short[n] = values[order], own[order]
         self.sets = [np.unique(shingles[a:b]) for a, b in zip(begins, begins[1:])]
         by_size: dict[int, list[int]] = {}
         for i, own in enumerate(self.sets):
-            if len(own):
+            if counts[i] >= shingle_words:
                 by_size.setdefault(1 << (len(own).bit_length() - 1), []).append(i)
         self.sizes = {}
         for size, own in by_size.items():
@@ -60,7 +73,8 @@ class Items:
 
     def found(self, texts: list[str | None], share: int) -> Iterator[tuple[int, int, float]]:
         """(text, item, containment) of the items with ``share`` percent or more of their shingles in a text."""
-        shingles, begins = self._shingles(texts)
+        yield from self._found_short(texts)
+        shingles, begins = self._shingles(texts, self.words)
         pairs = set()
         cuts = {size: self._blocks(begins, size) for size in self.sizes}
         for k in range(COORDINATES if len(shingles) else 0):
@@ -81,9 +95,21 @@ class Items:
             if 100 * held >= share * len(own):
                 yield doc, item, held / len(own)
 
-    def _shingles(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def _found_short(self, texts: list[str | None]) -> Iterator[tuple[int, int, float]]:
+        """The same for items with fewer words than a shingle; they are there whole or not at all."""
+        for n, (known, items) in self.short.items():
+            values, begins = self._shingles(texts, n)
+            at = np.flatnonzero(np.isin(values, known))
+            doc = np.searchsorted(begins, at, "right") - 1
+            alone = np.diff(begins)[doc] == 1
+            for d, value in sorted({(int(d), int(v)) for d, v, one in zip(doc, values[at], alone) if one or self.short_inside}):
+                a, b = (np.searchsorted(known, np.uint64(value), side) for side in ("left", "right"))
+                yield from ((d, int(i), 1.0) for i in items[a:b])
+
+    @staticmethod
+    def _shingles(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
         """Shingles without regard to case, also beyond A-Z."""
-        return shingle_fingerprints([(t or "").lower() for t in texts], self.words)
+        return shingle_fingerprints([(t or "").lower() for t in texts], words)
 
     @staticmethod
     def _blocks(begins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,8 +133,8 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
     """(``doc_id``, ``item_id``, containment) for every item that a row of ``docs`` holds.
 
     Null and blank texts hold nothing and are held by nothing. An item with
-    fewer words than a shingle is found only as a document of its own.
-    Repeated rows on either side give repeated pairs.
+    fewer words than a shingle is held by every text that has its words in a
+    row. Repeated rows on either side give repeated pairs.
     """
     rows = docs.select(F.col(doc_id), F.col(text_col))
     kind = rows.select(doc_id).schema.add(items.select(F.col(item_id)).schema[0]).add("containment", DoubleType())
@@ -133,14 +159,18 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
 
 def without_items(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id", item_text: str = "text",
                   shingle_words: int = 5, containment: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that hold none of the ``items``."""
+    """The rows of ``docs``, all columns unchanged, that hold none of the ``items``.
+
+    A few words in a row are no sign of a leak: an item with fewer words than a
+    shingle only takes away texts that have no others.
+    """
     share = round(100 * containment)
     for _, texts in item_blocks(items, item_id, item_text):
         shared = docs.sparkSession.sparkContext.broadcast(texts)
         place = docs.columns.index(text_col)
 
         def run(batches, shared=shared, place=place):
-            block = Items(shared.value, shingle_words)
+            block = Items(shared.value, shingle_words, short_inside=False)
             for batch in batches:
                 own, keep = batch.column(place).to_pylist(), np.ones(batch.num_rows, bool)
                 for span in slices(own):

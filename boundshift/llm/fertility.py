@@ -89,7 +89,9 @@ def measure(texts: list[str | None], model) -> dict[str, np.ndarray | list]:
     sizes = np.array([len(c) for c in cut], np.int64)
     doc = np.repeat(np.arange(n), sizes)
     word, distinct = pd.factorize(np.array([w for c in cut for w in c], object))
-    of_doc = lambda weights: np.bincount(doc, weights, n)
+
+    def of_doc(weights):
+        return np.bincount(doc, weights, n)
 
     tokens = model.encode(list(distinct), num_threads=1) if len(distinct) else []
     lengths = np.array([len(t) for t in tokens], np.int64)

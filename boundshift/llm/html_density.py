@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 # A comment, a declaration, or a tag with its name and attributes; at the end of a cut page, what is left of one.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.S)
+# A quote opens a value only right after "="; a value without quotes ends at white space or ">".
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^\s>]*+))*+)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]+)))?""")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -85,6 +86,9 @@ def mark(name: str, attributes: str, in_article: bool) -> int:
     anchor = name in HEADINGS or name == "section" and in_article
     names = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{own.get('class', '')} {'' if anchor else own.get('id', '')}").lower()
     words = re.split(r"[^a-z]+", names)
+    classes = own.get("class", "").lower().split()
+    if classes and name not in HEADINGS and AMBIGUOUS_WORDS.issuperset(classes):
+        return NAMED  # a class that says nothing else
     return NAMED if not NOISE_WORDS.isdisjoint(words) else max(least, AMBIGUOUS) if not AMBIGUOUS_WORDS.isdisjoint(words) else least
 
 

@@ -233,7 +233,10 @@ def crossing_links(buckets: DataFrame, texts: DataFrame, shingle_words: int, sim
                      for rows, n in ((outside, "parts"), (members, "blocks")))
     several = F.least("low parts", "low blocks") < F.greatest("high parts", "high blocks")
     counts = written(parts.join(blocks, keys).where(several).select(*keys, "parts", "blocks"), "counts")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def every(n):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
     place = [F.col("node").alias("doc"), *keys, "component"]
     routes = outside.join(counts, keys).select(*place, F.pmod("draw", "parts").alias("part"), every("blocks").alias("block"), F.lit(0).alias("rank")).union(
         members.join(counts, keys).select(*place, every("parts"), F.pmod("draw", "blocks"), F.lit(1)))

@@ -5,7 +5,8 @@ text is plentiful. If a share ``prior`` of it is good, the risk on bad
 documents can be written without any: the risk of calling the unlabelled bad,
 less that of calling the good ones bad. This difference can't be negative for
 a true risk, so training bends back where it falls below zero instead of
-fitting the noise.
+fitting the noise. The share comes from the same two kinds of text: unlabelled
+ones can't reach a score less often than the good ones among them do.
 
 A text is described by the characters it is made of and by how often its
 words and word pairs come again, whatever its language.
@@ -23,8 +24,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from boundshift.llm.shingles import shingle_fingerprints, slices, word_fingerprints
 
-# The most good and the most unlabelled documents that a model is fitted on.
-GOOD_DOCS, UNLABELLED_DOCS = 3000, 6000
+# The share of good rows that ranks rows before the real one is known, and how sure the limits of the estimate are.
+TRIAL_PRIOR, DOUBT = 0.1, 0.1
 
 HIDDEN, EPOCHS, BATCHES, RATE, DECAY = 24, 60, 10, 0.01, 1e-4
 
@@ -123,15 +124,35 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 1) -
     return model
 
 
-def learned(docs: DataFrame, labels: DataFrame, allowed: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Model:
-    """Fit on samples of at most GOOD_DOCS good and UNLABELLED_DOCS other rows, drawn by a hash of the id.
+def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good rows among the ``unlabelled``, from scores of rows that the scoring model hasn't seen.
 
-    ``allowed`` tells by the id which labels may be used. They also give the
-    prior: the share of good ones among them. Without labels it is one half.
+    If a part g of the good rows and a part u of the unlabelled ones reach a
+    score, the share is at most u / g. The score with the lowest such limit
+    counts, with room for chance in both parts, so that a few rows don't
+    decide. With under two rows of a kind the share is one half.
     """
-    usable = labels.where(allowed & F.col(label_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(label_col).alias("label"))
-    known, of_good = usable.agg(F.count("*"), F.sum(F.when(F.col("label") == 1, 1).otherwise(0))).first()
-    prior = of_good / known if known else 0.5
+    if min(len(good), len(unlabelled)) < 2:
+        return 0.5
+    shares = []
+    for half in (0, 1):
+        model = fit(good[half::2], unlabelled[half::2], TRIAL_PRIOR)
+        ours, others = (np.sort(model.scores(x[1 - half :: 2])) for x in (good, unlabelled))
+        g, u = (1 - np.searchsorted(x, ours, "left") / len(x) for x in (ours, others))
+        of_g, of_u = (np.sqrt(np.log(4 / DOUBT) / 2 / len(x)) for x in (ours, others))
+        best = np.argmin((u + of_u) / np.maximum(g - of_g, 1e-9))
+        shares.append(min(1.0, u[best] / g[best]))
+    return float(np.mean(shares))
+
+
+def learned(docs: DataFrame, labels: DataFrame, allowed: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+            good_docs: int = 3000, unlabelled_docs: int = 6000) -> Model:
+    """Fit on samples of at most ``good_docs`` good and ``unlabelled_docs`` other rows, drawn by a hash of the id.
+
+    ``allowed`` tells by the id which labels may be used. Only those of good
+    documents are: what is bad shows in the unlabelled texts.
+    """
+    usable = labels.where(allowed & (F.col(label_col) == 1)).select(F.col(id_col).alias("doc"))
     draw, texts = F.xxhash64("doc"), docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
 
     def sample(ids: DataFrame, most: int) -> np.ndarray:
@@ -140,7 +161,8 @@ def learned(docs: DataFrame, labels: DataFrame, allowed: Column, id_col: str = "
         own = texts.join(F.broadcast(drawn), "doc").dropDuplicates(["doc"]).orderBy(draw, "doc").select("text")
         return described([r["text"] for r in own.collect()])
 
-    return fit(sample(usable.where("label = 1"), GOOD_DOCS), sample(texts, UNLABELLED_DOCS), prior)
+    good, unlabelled = sample(usable, good_docs), sample(texts, unlabelled_docs)
+    return fit(good, unlabelled, estimated_prior(good, unlabelled))
 
 
 def scored(docs: DataFrame, model: Model, text_col: str = "text", score: str = "score") -> DataFrame:

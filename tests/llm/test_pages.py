@@ -46,6 +46,12 @@ def test_names_that_mislead():
     assert main_text(page(f'<div class="ad"><p>{STORY}</p></div><article><h1>Bridge</h1><p>Short.</p></article><div class="banner"><p>{STORY}</p></div>')) == "Bridge\nShort."
 
 
+def test_stray_quotes_and_notices():
+    notes = "".join(f'<div class="{name}"><p>{STORY}</p></div>' for name in ("notice", "banner", "promotion"))
+    article = f"<article><p><a title=Bob's href=x>Bob</a> said so.</p><p>{STORY}</p>{notes}<p title = \"a > b\">{STORY}</p></article>"
+    assert main_text(page(article)) == f"Bob said so.\n{STORY}\n{STORY}"
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<", "a < b", "<p>x", "<script>x", "&am", "<!-- x", "<p>a<p" )] == ["", "", "<", "a < b", "x", "", "&am", "", "a"]
     assert main_text("<div>" * 3000 + "deep") == "deep"

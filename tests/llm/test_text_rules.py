@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from boundshift.llm import decontamination, fertility, language_crf, license_scan, quality_pu
+from boundshift.llm import decontamination, fertility, language_crf, license_scan, quality_pu, queries
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -22,8 +22,17 @@ def test_counts_equal_plain_ones(spark, prose):
         lines = [x for x in (text or "").split("\n") if x.strip(" \t\r\v\f")]
         expected = (len(words), sum(map(len, words)), sum(c in fertility.SYMBOLS for c in text or ""), len(lines) - len(set(lines)), len(repeated))
         assert tuple(got[i][c] for c in fertility.COUNTS) == expected
-    kept = spark.createDataFrame([got[i] for i in (0, 1, 3)]).select("doc_id", fertility.fits_bands().alias("kept")).collect()
-    assert {r.doc_id: r.kept for r in kept} == {0: False, 1: False, 3: False} or got[0].token_entropy >= 5
+
+
+def test_verdict_on_prose_and_junk(spark, tmp_path):
+    story = ("The old bridge over the river was closed on Monday because heavy rain had damaged two of its pillars. Engineers from the city "
+             "want to look at them this week, and drivers should take the road past the mill until then. A spokesman said that repairs "
+             "might last until autumn; shops nearby fear for their summer trade and ask for a ferry, as there was one years ago.")
+    junk = " ".join("\u2593\u2591\u2592" * 3 for _ in range(40)) + " " + " ".join(chr(0x2500 + i) * 5 for i in range(60))  # made up: broken graphics
+    texts = [story, " ".join(story.split()[:49]), "one two three " * 40, junk, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.base_failed, r.kept) for r in queries.tokenizer_quality(spark, str(tmp_path), MODEL).collect()}
+    assert got == {0: (False, True), 1: (True, False), 2: (True, False), 3: (False, False), 4: (True, False)}
 
 
 def test_items_in_long_documents(spark, prose):
@@ -41,6 +50,31 @@ def test_items_in_long_documents(spark, prose):
     assert decontamination.contained_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_of_any_length_equal_brute_force(spark):
+    dice = random.Random(3)
+    words = lambda n: [dice.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n)]
+    items = [words(n) for n in range(1, 61)]
+    docs = []
+    for i in range(40):
+        docs.append(words(200))
+        for item in dice.sample(items, 3):
+            held = list(item)
+            if i % 2 and len(held) > 8:
+                held[dice.randrange(len(held))] = "other"
+            docs[-1][dice.randrange(200):0] = held
+    runs = lambda own, n: {tuple(own[k : k + n]) for k in range(len(own) - n + 1)}
+    expected = set()
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            n = min(5, len(item))
+            own = runs(item, n)
+            if 100 * len(own & runs(doc, n)) >= 80 * len(own):
+                expected.add((d, i))
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], f"{name} long, text string")
+    got = decontamination.contained_items(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert len(got) == len(expected) and {(r.doc_id, r.item_id) for r in got} == expected
+
+
 def test_license_notices(spark, prose):
     rows = [(i, f"{prose(200, i)}\n{notice} {prose(30)}") for i, (_, notice) in enumerate(license_scan.TEMPLATES)]
     rows += [(90, prose(300)), (91, None), (92, "MIT License"), (93, "licensed UNDER the apache license version 2.0")]
@@ -72,7 +106,7 @@ def test_languages_of_held_out_and_mixed_text(spark):
     # Made-up languages that differ in their syllables.
     tongues = {"aa": ("ka", "lom", "tir", "ush"), "bb": ("être", "oui", "ché", "lan"), "cc": ("ung", "heit", "der", "sch")}
     dice = random.Random(5)
-    text = lambda t, n: " ".join("".join(dice.choice(tongues[t]) for _ in range(dice.randint(1, 3))) + "." * (dice.random() < 0.1) for _ in range(n))
+    text = lambda t, n: " ".join("".join(dice.choice(tongues[t]) for _ in range(dice.randint(1, 3))) + "." * (dice.random() < 0.1) for _ in range(n))
     model = language_crf.fit([text(t, 60) for t in tongues for _ in range(30)], [t for t in tongues for _ in range(30)])
     rows = [(i, text(t, 40), t) for i, t in enumerate(list(tongues) * 10)] + [(90, None, "x"), (91, "12 ½ ² ③ !", "x"), (92, "", None), (90, None, "x")]
     got = language_crf.languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model).collect()
@@ -104,13 +138,22 @@ def test_forward_backward_equals_all_paths():
 
 
 def test_quality_without_known_bad_texts(spark, prose):
-    bad = lambda i: " ".join(w.upper() + "!!" for w in prose(8, i).split() * 12)
+    bad = lambda i: " ".join(w.upper() + "!!" for w in prose(8, i).split() * 12)
     rows = [(i, prose(100, i) if i % 4 else bad(i)) for i in range(600)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(300)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, 1) for i in range(300) if i % 4], "doc_id long, quality int")
     model = quality_pu.learned(docs, labels, F.lit(True))
     scores = {r.doc_id: r.score for r in quality_pu.scored(docs, model).collect()}
     held_out = range(300, 600)
     assert np.mean([(scores[i] >= 0.3) == (i % 4 > 0) for i in held_out]) > 0.97
     assert 0 <= scores[900] == scores[901] <= 1
     assert quality_pu.fit(np.zeros((0, 3)), np.zeros((0, 3)), 0.5).scores(np.zeros((2, 3))).tolist() == [0.5, 0.5]
+
+
+def test_share_of_good_rows_from_good_and_mixed_ones():
+    for share in (0.1, 0.3, 0.6):
+        dice, n = np.random.default_rng(4), int(4000 * share)
+        good, bad = dice.normal(size=(2000 + n, 5)), dice.normal(size=(4000 - n, 5)) + [3, 0, 3, 0, 0]
+        mixed = dice.permutation(np.concatenate([good[2000:], bad]))
+        assert abs(quality_pu.estimated_prior(good[:2000], mixed) - share) < 0.05
+    assert quality_pu.estimated_prior(good[:0], mixed) == 0.5
