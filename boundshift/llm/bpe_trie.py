@@ -33,8 +33,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 
-# A worker forgets its known pieces, words or token pairs when it holds this many.
-# It keeps them between tasks, so they take memory from whatever runs there next.
+# A task forgets its known pieces, words or token pairs when it holds this many.
 KNOWN = 150_000
 
 
@@ -157,21 +156,14 @@ class Vocabulary:
         return b"".join(map(self.spelling.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-_loaded: dict[int, Vocabulary] = {}
-
-
-def loaded(text: str) -> Vocabulary:
-    """The vocabulary of a file's text; a Python worker keeps it for its next tasks."""
-    return _loaded.get(hash(text)) or _loaded.setdefault(hash(text), Vocabulary(text))
-
-
 def _mapped(docs: DataFrame, id_col: str, source: str, target: str, kind, vocabulary: str, method: str) -> DataFrame:
     """``docs`` with ``target`` made from ``source`` by a method of the vocabulary, a slice of rows at a time."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.col(id_col), F.col(source))
 
     def run(batches):
-        own = loaded(shared.value)
+        # Made anew for each task: workers live on, and what they keep is missing where other stages run next.
+        own = Vocabulary(shared.value)
         for batch in batches:
             values = batch.column(1).to_pylist()
             for span in slices(values):
