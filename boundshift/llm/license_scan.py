@@ -1,12 +1,13 @@
 """License notices in texts, found by the smallest hashes of overlapping windows.
 
 Templates and texts are cut into the same overlapping windows of word
-shingles. A band is the smallest hash of a window, and a text that shares a
-band with a template is a candidate for it. A text that holds 0.8 or more of
-a template's shingles holds one of its windows unchanged if edits lie apart,
-and equal windows have equal bands, so retrieval is certain for these. A
-candidate counts if the text holds enough of the template's shingles. Lines
-with SPDX identifiers are read as they are.
+shingles. A band is the smallest hash of a window. Each band leads to the
+templates that have it, and only these are compared with the text. A text
+that holds 0.8 or more of a template's shingles holds one of its windows
+unchanged if edits lie apart, and equal windows have equal bands, so retrieval
+is certain for these. A template counts if the text holds enough of its
+shingles: one of 29 words or more also with any single word changed, a line of
+a few words only as it is. Lines with SPDX identifiers are read as they are.
 
 Only built-in column functions are used, and texts are never shuffled.
 """
@@ -14,6 +15,7 @@ Only built-in column functions are used, and texts are never shuffled.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +40,21 @@ TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("ISC", "Released under the ISC License."),
     ("ISC", "Licensed under the ISC License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v. 2.0"),
     *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, kind, version in GNU),
     *((name, f"it under the terms of the GNU {kind} Public License version {version} as published by the Free Software Foundation") for name, kind, version in GNU),
     *((name, f"it under the terms of the GNU {kind} Public License as published by the Free Software Foundation, version {version} of the License") for name, kind, version in GNU),
@@ -58,6 +69,8 @@ TEMPLATES = (
     *((f"CC-{code}-4.0", f"licensed under a Creative Commons {terms} 4.0 International License") for code, terms in CREATIVE_COMMONS),
     *((f"CC-{code}-3.0", f"licensed under a Creative Commons {terms} 3.0 Unported License") for code, terms in CREATIVE_COMMONS),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide. This software is distributed without any warranty."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
 )
 
 # A line that names licenses by identifier: one, or several joined by operators.
@@ -71,8 +84,8 @@ def spdx_names(text: Column) -> Column:
     named = F.array_join(F.regexp_extract_all(text, F.lit(SPDX_LINE), 1), " AND ")
     plain = F.regexp_replace(named, rf"\bWITH[( \t]+{_SPDX_ID}", "")
     own = F.filter(F.split(plain, r"[() \t]+"), lambda x: ~x.isin("", "AND", "OR", "NONE", "NOASSERTION"))
-    later = lambda x: F.regexp_replace(x, r"^([AL]?GPL-[0-9.]+)\+$", "$1-or-later")
-    own = F.transform(own, lambda x: F.regexp_replace(later(x), r"^([AL]?GPL-[0-9.]+)-only$", "$1"))
+    own = F.transform(own, lambda x: F.regexp_replace(x, r"^([AL]?GPL-[0-9.]+)\+$", "$1-or-later"))
+    own = F.transform(own, lambda x: F.regexp_replace(x, r"^([AL]?GPL-[0-9.]+)-only$", "$1"))
     return F.when(text.contains(SPDX_TAG), own).otherwise(F.array().cast("array<string>"))
 
 
@@ -98,6 +111,16 @@ def bands(hashes: Column, size: int) -> Column:
     return hashes
 
 
+def longs(values: Iterable[int]) -> Column:
+    """A constant array."""
+    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+
+
+def bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
 def window_size(shingle_count: int) -> int:
     """The largest window that is whole in a template even after a fifth of its shingles is gone."""
     return 1 if shingle_count < 3 else 2 if shingle_count < 5 else 4
@@ -123,25 +146,34 @@ def licensed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", te
     rows = docs.select(F.col(id_col), shingles(text).alias("one"), spdx_names(text).alias("tagged"))
     rows = rows.withColumn("two", bands(F.col("one"), 2))
     rows = rows.withColumn("four", F.zip_with("two", F.slice("two", F.lit(3), F.greatest(F.size("two") - 2, F.lit(0))), lambda a, b: F.least(a, b)))
-    column = {1: "one", 2: "two", 4: "four"}
-    longs = lambda values: F.from_json(F.lit(str(list(values))), "array<bigint>")
-    met = {s: sorted({b for k in known if window_size(len(k["own"])) == s for b in k[f"of_{s}"] if b is not None}) for s in column}
-    candidate = F.lit(False)
-    for size, values in met.items():
-        if values:
-            candidate = candidate | F.arrays_overlap(column[size], longs(values))
+    retrieved = [F.array().cast("array<int>")]
+    for size, column in ((1, "one"), (2, "two"), (4, "four")):
+        routes: dict[int, set[int]] = {}
+        for k in known:
+            for hashed in k[f"of_{size}"] if window_size(len(k["own"])) == size else ():
+                if hashed is not None:
+                    routes.setdefault(hashed, set()).add(k["template"])
+        if routes:
+            led_to = F.map_from_arrays(longs(routes), F.from_json(F.lit(json.dumps([sorted(t) for t in routes.values()])), "array<array<int>>"))
+            retrieved.append(F.flatten(F.transform(F.array_intersect(column, longs(routes)), lambda band: F.element_at(led_to, band))))
+    rows = rows.withColumn("retrieved", F.array_distinct(F.concat(*retrieved)))
     notices = F.from_json(F.lit(json.dumps([{"name": name, "own": own} for (name, _), own in zip(templates, held_by)])), "array<struct<name string, own array<bigint>>>")
 
     def named(found: Column, run: Column) -> Column:
         """The names of the notices that the text holds; ``run`` has the ``found`` shingles at all their places, in order."""
-        share = lambda own, some: F.size(F.array_intersect(own, some)) / F.size(own)
+
+        def share(own: Column, some: Column) -> Column:
+            return F.size(F.array_intersect(own, some)) / F.size(own)
 
         def place(own: Column) -> Column:
             """The share and the shingles of a notice where the text holds most of it, so that two others don't add up to it."""
-            stretch = lambda i: F.slice(run, i, F.size(own) + F.floor(F.size(own) / 4).cast("int"))
+
+            def stretch(i: Column) -> Column:
+                return F.slice(run, i, F.size(own) + F.floor(F.size(own) / 4).cast("int"))
+
             return F.array_max(F.transform(F.sequence(F.lit(1), F.size(run)), lambda i: F.struct(share(own, stretch(i)).alias("share"), F.array_intersect(own, stretch(i)).alias("found"))))
 
-        likely = F.filter(notices, lambda t: share(t["own"], found) >= containment)
+        likely = F.filter(F.transform("retrieved", lambda i: F.get(notices, i)), lambda t: share(t["own"], found) >= containment)
         placed = F.transform(likely, lambda t: F.struct(t["name"].alias("name"), t["own"].alias("own"), place(t["own"]).alias("at")))
         held = F.filter(placed, lambda t: t["at"]["share"] >= containment)
 
@@ -155,7 +187,6 @@ def licensed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", te
         return F.element_at(F.transform(F.array(held), lambda all_held: F.transform(F.filter(all_held, lambda t: ~F.exists(all_held, lambda r: explained(t, r))), lambda t: t["name"])), 1)
 
     every = longs(sorted({h for own in held_by for h in own}))
-    bound = lambda value, then: F.element_at(F.transform(F.array(value), then), 1)
     names = bound(F.array_intersect(every, F.col("one")), lambda found: bound(F.filter("one", lambda h: F.array_contains(found, h)), lambda run: named(found, run)))
-    noticed = F.when(candidate, names).otherwise(F.array().cast("array<string>"))
+    noticed = F.when(F.size("retrieved") > 0, names).otherwise(F.array().cast("array<string>"))
     return rows.select(id_col, F.array_sort(F.array_distinct(F.concat(noticed, "tagged"))).alias("licenses"))

@@ -77,9 +77,20 @@ def test_items_of_any_length_equal_brute_force(spark):
 
 def test_license_notices(spark, prose):
     rows = [(i, f"{prose(200, i)}\n{notice} {prose(30)}") for i, (_, notice) in enumerate(license_scan.TEMPLATES)]
-    rows += [(90, prose(300)), (91, None), (92, "MIT License"), (93, "licensed UNDER the apache license version 2.0")]
+    rows += [(900, prose(300)), (901, None), (902, "MIT License"), (903, "licensed UNDER the apache license version 2.0")]
     got = {r.doc_id: r.licenses for r in license_scan.licensed(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {i: [name] for i, (name, _) in enumerate(license_scan.TEMPLATES)} | {90: [], 91: [], 92: [], 93: ["Apache-2.0"]}
+    assert got == {i: [name] for i, (name, _) in enumerate(license_scan.TEMPLATES)} | {900: [], 901: [], 902: [], 903: ["Apache-2.0"]}
+
+
+def test_long_notices_with_any_word_changed(spark, prose):
+    rows = []
+    for name, notice in license_scan.TEMPLATES:
+        words = notice.split()
+        if len(words) >= 40:
+            for i in range(len(words)):
+                rows.append((len(rows), name, " ".join([prose(20, i), *words[:i], "changed", *words[i + 1 :], prose(20)])))
+    got = license_scan.licensed(spark.createDataFrame(rows, "doc_id long, name string, text string")).collect()
+    assert len({name for _, name, _ in rows}) >= 5 and {r.doc_id: r.licenses for r in got} == {i: [name] for i, name, _ in rows}
 
 
 def test_license_headers_of_every_version(spark, prose):
