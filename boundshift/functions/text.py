@@ -6,6 +6,7 @@ rules run inside whole-stage code generation with no Python per row.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -87,11 +88,12 @@ def apply_rules_sequentially(c: str | Column, rules: Sequence[tuple[str, str]])
 
     ``rules`` is ordered. Patterns are literal substrings, not regexes, so an
     earlier rule can change what a later rule sees (``csu`` before ``csus``).
+    They are one constant of the plan, which stays small however many they are.
     """
-    s = _col(c)
-    for pattern, code in rules:
-        s = F.replace(s, F.lit(pattern), F.lit(code))
-    return s
+    if not rules:
+        return _col(c)
+    listed = F.from_json(F.lit(json.dumps([{"pattern": p, "code": code} for p, code in rules])), "array<struct<pattern string, code string>>")
+    return F.aggregate(listed, _col(c), lambda s, rule: F.replace(s, rule["pattern"], rule["code"]))
 
 
 def first_four_digits(c: str | Column) -> Column:

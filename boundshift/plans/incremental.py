@@ -19,8 +19,8 @@ from boundshift.session import written
 from boundshift.sources.reports import file_attributes
 from boundshift.sources.tables import read_table
 
-# Periods whose report files arrive together in ``incremental_publish``.
-PERIODS_PER_ARRIVAL = 5
+# So many times do report files arrive in ``incremental_publish``.
+ARRIVALS = 4
 
 
 def affected_pairs(arrived_lines: DataFrame) -> DataFrame:
@@ -72,12 +72,14 @@ def current_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish report files as they arrive, one increment per arrival of some periods."""
+    """Publish report files as they arrive, one increment per arrival.
+
+    Each arrival brings the files of some regions and periods, in no order of either.
+    """
     base = sinks.new_run(work_dir(spark, "incremental_publish"))
-    lines = read_table(spark, data_dir, "report_lines")
-    period = file_attributes(F.col("file_name"))["period"]
-    present = sorted(r["period"] for r in lines.select(period.alias("period")).where("period is not null").distinct().collect())
-    for begin in range(0, len(present), PERIODS_PER_ARRIVAL):
-        arrived = present[begin : begin + PERIODS_PER_ARRIVAL]
-        publish_increment(spark, data_dir, lines.where(period <= arrived[-1]), period.isin(arrived), base)
+    attrs = file_attributes(F.col("file_name"))
+    lines = read_table(spark, data_dir, "report_lines").where(attrs["period"].isNotNull())
+    arrival = F.pmod(F.xxhash64(attrs["region"], attrs["period"]), F.lit(ARRIVALS))
+    for k in sorted(r["k"] for r in lines.select(arrival.alias("k")).distinct().collect()):
+        publish_increment(spark, data_dir, lines.where(arrival <= k), arrival == k, base)
     return current_table(spark, base)

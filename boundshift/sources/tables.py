@@ -6,9 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Upper bound on the ordered spelling rules turned into one column expression.
-MAX_ALIAS_RULES = 10_000
-
 INPUT_TABLES = (
     "report_lines",
     "boundary_features",
@@ -24,19 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def alias_rules(party_aliases: DataFrame, max_rules: int = MAX_ALIAS_RULES) -> list[tuple[str, str]]:
+def alias_rules(party_aliases: DataFrame) -> list[tuple[str, str]]:
     """The ordered ``(pattern, code)`` spelling rules.
 
-    The rules are configuration, not data: they become one chain of literal
-    replacements inside a column expression, which needs them on the driver.
-    Their number is checked first so an oversized table fails loudly instead
-    of building a huge expression.
+    The rules are configuration, not data: written by people, they don't grow
+    with the reports, and become a constant of the plans that use them.
     """
-    n = party_aliases.count()
-    if n > max_rules:
-        raise ValueError(f"party_aliases has {n} rules, more than the {max_rules} supported")
-    rows = party_aliases.select("ord", "pattern", "code").orderBy("ord").collect()
-    return [(r["pattern"], r["code"]) for r in rows]
+    return [(r["pattern"], r["code"]) for r in party_aliases.select("ord", "pattern", "code").orderBy("ord").collect()]
 
 
 def require_rows(df: DataFrame, name: str) -> None:

@@ -49,3 +49,9 @@ def test_plain_decimal(spark):
 def test_truncate_count(spark):
     df = spark.createDataFrame([(475.75,), (99.9999999,), (0.4,)], "x double")
     assert [r[0] for r in df.select(text.truncate_count("x")).collect()] == [475, 100, 0]
+
+
+def test_many_ordered_rules(spark):
+    rules = [(f"p{i}x", f"p{i + 1}x") for i in range(50_000)]
+    assert _one(spark, lambda c: text.apply_rules_sequentially(c, rules), "ap0x") == "ap50000x"
+    assert _one(spark, lambda c: text.apply_rules_sequentially(c, []), "a") == "a"
