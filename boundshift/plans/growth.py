@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from boundshift import sinks
 from boundshift.functions.calendar import target_layer_for, vintage_of_period
-from boundshift.plans.geometry import CROSSWALK_COLUMNS, Layers, as_overlap_edges, zones_per_point
+from boundshift.plans.geometry import CROSSWALK_COLUMNS, Layers, as_overlap_edges, zone_sets
 from boundshift.plans.jobs import read_crosswalk, read_published, run_publish, work_dir
 from boundshift.plans.results import zone_totals_of
 
@@ -32,7 +32,7 @@ def zone_cells(located: DataFrame) -> DataFrame:
     A cell is the set of points that share all their zones. target_id is the
     current zone in the layer that the vintage is overlaid on.
     """
-    points = zones_per_point(located).select("region", "persons", F.array_sort("hist").alias("hist"), F.array_sort("current").alias("current"))
+    points = zone_sets(located).select("region", "persons", F.array_sort("hist").alias("hist"), F.array_sort("current").alias("current"))
     cells = points.groupBy("region", "hist", "current").agg(F.sum("persons").alias("persons"))
     rows = cells.select("region", F.sha2(F.to_json(F.struct("hist", "current")), 256).alias("cell"), "persons", "current", F.explode("hist").alias("h"))
     target = F.filter("current", lambda c: c["layer"] == target_layer_for(F.col("h")["vintage"]))
@@ -80,7 +80,7 @@ def run_restate_with_growth(spark: SparkSession, data_dir: str, out_base: str) -
     """Write the fractions, a table per region and vintage, and the output published with them; returns the folder of the latter."""
     layers = Layers(spark, data_dir)
     run = sinks.new_run(f"{out_base}/crosswalk")
-    sinks.write_tsv_tables(growth_crosswalk(layers.located(), zone_totals_of(layers.table("report_lines"))), f"{run}/crosswalk", "region", "vintage")
+    sinks.write_tsv_tables(growth_crosswalk(layers.placed(), zone_totals_of(layers.table("report_lines"))), f"{run}/crosswalk", "region", "vintage")
     sinks.commit_run(spark, run)
     run_publish(spark, data_dir, f"{out_base}/published", as_overlap_edges(read_crosswalk(spark, run)))
     return f"{out_base}/published"

@@ -61,7 +61,7 @@ def exchange_gains(shares: pd.DataFrame) -> pd.DataFrame:
 def swapped_zone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of zones in traced layers that fit the next election better with their numbers exchanged."""
     results = second_ballot_results(Inputs(spark, data_dir))
-    shares = expected_and_actual(results, Layers(spark, data_dir).located())
+    shares = expected_and_actual(results, Layers(spark, data_dir).placed())
     # A group is one layer of one region: its zones times the categories.
     gains = shares.groupBy("region", "vintage").applyInPandas(exchange_gains, GAIN_SCHEMA)
     return gains.withColumn("gain", round_half_even("gain")).where("gain > 0")

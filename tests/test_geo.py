@@ -60,3 +60,26 @@ def test_locate_matches_brute_force(spark):
         elif inside(x, y, [_square(3000.0, 0.0, 2500.0)]) or inside(x, y, [_square(6000.0, 6000.0, 700.0)]):
             want.add((pid, 2))
     assert got == want
+
+
+def test_points_stay_one_row_with_all_their_zones(spark):
+    # Made-up layers: two overlapping zones in one, the reverse order of ids in the other, and a zone far away.
+    feats = _features(
+        spark,
+        [
+            ("r/hist_1990.geojson", 2, [[_square(0.0, 0.0, 900.0)]]),
+            ("r/hist_1990.geojson", 1, [[_square(300.0, 0.0, 2500.0)]]),
+            ("r/hist_1994.geojson", 7, [[_square(-5000.0, -5000.0, 12000.0)]]),
+            ("s/hist_1990.geojson", 9, [[_square(90000.0, 0.0, 100.0)]]),
+        ],
+    )
+    points = spark.createDataFrame([(i, 7.0 * i + 0.5, 11.0) for i in range(200)], "point_id long, x double, y double")
+    default = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")  # a cell's zones and points come in many batches
+    try:
+        rows = spatial.with_zones(points, feats).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", default)
+    got = {r["point_id"]: [z["zone_id"] for z in r["zones"]] for r in rows}
+    assert len(rows) == 200
+    assert got == {i: ([2] if x < 300 else [1]) + [7] for i, x in ((i, 7.0 * i + 0.5) for i in range(200))}
