@@ -28,9 +28,6 @@ HEALTH_CHECKS = (
 FIT_TOLERANCE = 1e-9
 FIT_MAX_ROUNDS = 1000
 
-# Label propagation rounds between two checkpoints of the labels.
-ROUNDS_PER_CHECKPOINT = 4
-
 
 def input_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count per kind of defect in the raw inputs; fails when an input is empty."""
@@ -69,8 +66,8 @@ def boundary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of historical and current zones linked by positive overlaps.
 
     Labels start as the current zone ids and spread along the edges as
-    minima until nothing changes; the labels are checkpointed every few
-    rounds so the plan stays short however many rounds are needed.
+    minima until nothing changes. Zones and links are prepared once, and each
+    round's labels are written, so that a round costs one pass over the links.
     """
     edges = keyed_edges(read_table(spark, data_dir, "overlap_edges"))
     hist_key = F.concat_ws("|", F.lit("h"), F.col("vintage").cast("string"), F.col("source_id").cast("string"))
@@ -79,30 +76,23 @@ def boundary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("source_id").alias("zone_id")).unionByName(
         edges.select("region", cur_key.alias("node"), F.lit("current").alias("layer"),
                      F.lit(None).cast("int").alias("vintage"), F.col("target_id").alias("zone_id"))
-    ).distinct()
+    ).distinct().checkpoint()
     links = edges.where(F.col("fraction") > 0).select("region", hist_key.alias("a"), cur_key.alias("b")).distinct()
-    links = links.unionByName(links.select("region", F.col("b").alias("a"), F.col("a").alias("b")))
+    links = links.unionByName(links.select("region", F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
 
     labels = nodes.select("region", "node", F.when(F.col("layer") == "current", F.col("zone_id")).alias("label"))
     labels = labels.checkpoint()
-    rounds = 0
-    while True:
+    changed = True
+    while changed:
         spread = links.join(labels.withColumnRenamed("node", "b"), ["region", "b"]).groupBy(
             "region", F.col("a").alias("node")
         ).agg(F.min("label").alias("incoming"))
+        lowest = F.least("label", "incoming")
         nxt = labels.join(spread, ["region", "node"], "left").select(
-            "region", "node", F.least("label", "incoming").alias("label")
-        )
-        rounds += 1
-        if rounds % ROUNDS_PER_CHECKPOINT == 0:
-            nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), ["region", "node"]).where(
-            ~F.col("label").eqNullSafe(F.col("old"))
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    labels = labels.checkpoint()
+            "region", "node", lowest.alias("label"), (~lowest.eqNullSafe(F.col("label"))).alias("changed")
+        ).checkpoint()
+        changed = not nxt.where("changed").isEmpty()
+        labels = nxt.drop("changed")
     sized = labels.join(nodes, ["region", "node"])
     sizes = sized.where(F.col("label").isNotNull()).groupBy("region", "label").agg(F.count(F.lit(1)).alias("size"))
     return sized.join(sizes, ["region", "label"], "left").select(
