@@ -88,3 +88,10 @@ def test_catalog_flags(spark):
     assert cat["tst/results_1990.csv"]["encoding"] == "windows-1252"
     assert cat["tst/results_1990.csv"]["body_rows"] == 3
     assert cat["tst/restated_2021_current.csv"]["kind"] == "official"
+
+
+def test_header_labels_are_read_in_one_pass(spark):
+    lines = spark.createDataFrame([("tst/results_1990.csv", 1, b"")], "file_name string, line_no int, line binary")
+    spec = reports.column_spec(reports.report_columns(lines, RULES))
+    plan = spec._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and plan.count("Relation") + plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
