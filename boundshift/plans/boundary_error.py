@@ -47,7 +47,7 @@ def positioned_crosswalk(points: DataFrame, features: DataFrame, vintages: Seque
     """
     traced = moved_layers(features.where((F.col("layer") == "hist") & F.col("vintage").isin(*vintages)), positions)
     layers = traced.unionByName(features.where(F.col("layer") != "hist"), allowMissingColumns=True)
-    placed = spatial.with_zones(points.select("x", "y", "persons"), layers)
+    placed = spatial.summed_by_zones(points, spatial.zone_cells(layers))
     position = F.transform("zones", lambda z: z.withField("position", F.when(z["layer"] == "hist", F.substring_index(z["file_name"], "#", -1))))
     return shares_of_source(crosswalk_sums(placed.withColumn("zones", position), "position"), ["region", "vintage", "position", "source_id"], "target_id")
 

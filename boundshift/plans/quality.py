@@ -141,7 +141,7 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     the pandas fit works on a bounded matrix while Spark spreads the groups.
     """
     layers = geometry.Layers(spark, data_dir)
-    pop = geometry.zone_population_of(layers.features(), layers.located()).select(
+    pop = geometry.zone_population_of(layers.features(), layers.counted()).select(
         F.col("file_name").alias("layer_file"), F.col("zone_id").alias("target_id"), F.col("population").alias("target_population")
     )
     edges = keyed_edges(read_table(spark, data_dir, "overlap_edges")).where(F.col("fraction") > 0)

@@ -83,3 +83,26 @@ def test_points_stay_one_row_with_all_their_zones(spark):
     got = {r["point_id"]: [z["zone_id"] for z in r["zones"]] for r in rows}
     assert len(rows) == 200
     assert got == {i: ([2] if x < 300 else [1]) + [7] for i, x in ((i, 7.0 * i + 0.5) for i in range(200))}
+
+
+def test_points_that_share_their_zones_are_summed(spark):
+    # Made-up layers: two overlapping zones in one, another zone over all of them, and points outside every zone.
+    feats = _features(
+        spark,
+        [
+            ("r/hist_1990.geojson", 2, [[_square(0.0, 0.0, 900.0)]]),
+            ("r/hist_1990.geojson", 1, [[_square(300.0, 0.0, 2500.0)]]),
+            ("r/hist_1994.geojson", 7, [[_square(-5000.0, -5000.0, 6500.0)]]),
+        ],
+    )
+    points = spark.createDataFrame([(7.0 * i - 6000.5, 11.0, i) for i in range(1400)], "x double, y double, persons long")
+    rows = spatial.summed_by_zones(points, spatial.zone_cells(feats)).collect()
+    got, want = {}, {}
+    for r in rows:
+        zones = tuple(z["zone_id"] for z in r["zones"])
+        got[zones] = tuple(a + b for a, b in zip(got.get(zones, (0, 0)), (r["points"], r["persons"])))
+    for r in spatial.with_zones(points, feats).where(F.size("zones") > 0).collect():
+        zones = tuple(z["zone_id"] for z in r["zones"])
+        want[zones] = tuple(a + b for a, b in zip(want.get(zones, (0, 0)), (1, r["persons"])))
+    assert got == want and set(got) == {(7,), (2, 7), (1, 7), (1,)}
+    assert len(rows) < 20
