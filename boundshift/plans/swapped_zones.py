@@ -17,6 +17,7 @@ from boundshift.plans.boundary_error import TRACED_VINTAGES
 from boundshift.plans.geometry import Layers
 from boundshift.plans.notional import neighbouring_periods, second_ballot_results, shared_population
 from boundshift.plans.restatement import Inputs
+from boundshift.session import written
 
 GAIN_SCHEMA = "region string, vintage int, zone_id int, other_id int, period int, later_period int, gain double"
 
@@ -33,6 +34,7 @@ def expected_and_actual(results: DataFrame, located: DataFrame) -> DataFrame:
     shared = shared_population(located, steps.select("region", "from_vintage", "to_vintage")).join(steps, ["region", "from_vintage", "to_vintage"])
     fraction = F.col("population") / F.col("from_population")
     edges = shared.select("region", "period", "later_period", F.col("from_zone").alias("source_id"), F.col("to_zone").alias("zone_id"), fraction.alias("fraction"))
+    edges = written(edges, "zone-weights")  # votes and valid votes both need them; the points are located once
     later = results.withColumnRenamed("period", "later_period")
     place = ["region", "period", "later_period", "zone_id"]
     valid = edges.join(later.groupBy("region", "later_period", "source_id").agg(F.max("valid").alias("valid")), ["region", "later_period", "source_id"])
