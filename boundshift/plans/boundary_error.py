@@ -16,6 +16,7 @@ from boundshift.operators.restate import restate
 from boundshift.operators.weights import edges_of_periods
 from boundshift.plans.geometry import Layers, crosswalk_sums, shares_of_source
 from boundshift.plans.restatement import Inputs
+from boundshift.session import written
 
 # Vintages whose layers were traced from map images.
 TRACED_VINTAGES = (1949, 1965, 1976, 1980)
@@ -76,7 +77,7 @@ def share_ranges(shares: DataFrame) -> DataFrame:
 def boundary_error_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-ballot shares on current zones with the range that 500 m of tracing error give them."""
     layers, inputs = Layers(spark, data_dir), Inputs(spark, data_dir)
-    crosswalk = positioned_crosswalk(layers.points(), layers.features())
+    crosswalk = written(positioned_crosswalk(layers.points(), layers.features()), "positioned-crosswalk")
     edges = edges_of_periods(crosswalk, inputs.zones(), within=["position"])
     results = inputs.long_results().where(F.col("ballot") == "second")
     return share_ranges(restate(results, edges, inputs.zones(), within=["position"]))
