@@ -48,7 +48,7 @@ def positioned_crosswalk(points: DataFrame, features: DataFrame, vintages: Seque
     """
     traced = moved_layers(features.where((F.col("layer") == "hist") & F.col("vintage").isin(*vintages)), positions)
     layers = traced.unionByName(features.where(F.col("layer") != "hist"), allowMissingColumns=True)
-    placed = spatial.summed_by_zones(points, spatial.zone_cells(layers))
+    placed = spatial.summed_by_zones(points, spatial.zone_cells(layers), key="point_id")
     position = F.transform("zones", lambda z: z.withField("position", F.when(z["layer"] == "hist", F.substring_index(z["file_name"], "#", -1))))
     return shares_of_source(crosswalk_sums(placed.withColumn("zones", position), "position"), ["region", "vintage", "position", "source_id"], "target_id")
 
@@ -77,7 +77,7 @@ def share_ranges(shares: DataFrame) -> DataFrame:
 def boundary_error_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-ballot shares on current zones with the range that 500 m of tracing error give them."""
     layers, inputs = Layers(spark, data_dir), Inputs(spark, data_dir)
-    crosswalk = written(positioned_crosswalk(layers.points(), layers.features()), "positioned-crosswalk")
+    crosswalk = written(positioned_crosswalk(layers.census(), layers.features()), "positioned-crosswalk")
     edges = edges_of_periods(crosswalk, inputs.zones(), within=["position"])
     results = inputs.long_results().where(F.col("ballot") == "second")
     return share_ranges(restate(results, edges, inputs.zones(), within=["position"]))
