@@ -22,3 +22,8 @@ def test_points_are_shuffled_once_and_copies_left_out(spark, small_dir):
     sums = [F.sum("points"), F.sum("persons")]
     doubled = layers.placed(layers.census().union(layers.census()))
     assert placed.agg(*sums).first() == apart.agg(*sums).first() == doubled.agg(*sums).first()
+
+
+def test_pairs_of_zones_are_summed_before_they_are_shuffled(spark, small_dir):
+    plan = geometry.crosswalk_sums(geometry.Layers(spark, small_dir).placed())._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [zones" not in plan
