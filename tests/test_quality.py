@@ -81,3 +81,19 @@ def test_input_health_lists_every_check(spark, small_dir):
     rows = quality.input_health(spark, small_dir).collect()
     assert len(rows) == len(quality.HEALTH_CHECKS)
     assert all(r["items"] >= 0 for r in rows)
+
+
+def test_fits_are_spread_over_the_tasks(spark, small_dir):
+    fitted = quality.balanced_weights(spark, small_dir)
+    assert fitted.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+
+
+def test_fit_of_a_table_without_a_solution_scales_to_the_last_round():
+    # Made-up seed: the first source has all of its weight in a target that needs more, the last target is empty.
+    group = pd.DataFrame({
+        "region": "r", "vintage": 1990, "source_id": [1, 2, 2, 3], "target_id": [1, 2, 3, 4],
+        "fraction": [1.0, 0.5, 0.5, 1.0], "target_population": [300, 100, 100, 0],
+    })
+    out = quality._fit(group)
+    assert not out["converged"].any()
+    assert np.allclose(out["weight"], [1.8, 0.6, 0.6, 0.0])
