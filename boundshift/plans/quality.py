@@ -29,9 +29,6 @@ HEALTH_CHECKS = (
 FIT_TOLERANCE = 1e-9
 FIT_MAX_ROUNDS = 1000
 
-# Scaling factors are multiplied into the weights after so many rounds, before they can grow out of range.
-FIT_FOLD_ROUNDS = 10
-
 
 def input_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count per kind of defect in the raw inputs; fails when an input is empty."""
@@ -105,24 +102,8 @@ def boundary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rows_and_columns_scaled(w: np.ndarray, row_target: np.ndarray, col_target: np.ndarray) -> np.ndarray:
-    """``w`` with every row and then every column scaled to its target; those without weight stay."""
-    rows = w.sum(axis=1)
-    w = w * np.divide(row_target, rows, out=np.zeros_like(rows), where=rows > 0)[:, None]
-    cols = w.sum(axis=0)
-    return w * np.divide(col_target, cols, out=np.zeros_like(cols), where=cols > 0)
-
-
-def _sums_met(w: np.ndarray, row_target: np.ndarray, col_target: np.ndarray) -> bool:
-    return bool(np.abs(w.sum(axis=1) - row_target).max() <= FIT_TOLERANCE and np.abs(w.sum(axis=0) - col_target).max() <= FIT_TOLERANCE)
-
-
 def _fit(group: pd.DataFrame) -> pd.DataFrame:
-    """Iterative proportional fitting of one region and vintage.
-
-    A round changes one factor per source and per target only; the weights
-    themselves are worked out when the sums may be met, and now and then.
-    """
+    """Iterative proportional fitting of one region and vintage."""
     sources = np.sort(group["source_id"].unique())
     targets = np.sort(group["target_id"].unique())
     si = np.searchsorted(sources, group["source_id"].to_numpy())
@@ -132,29 +113,24 @@ def _fit(group: pd.DataFrame) -> pd.DataFrame:
     pop = group.groupby("target_id")["target_population"].first().reindex(targets).fillna(0).to_numpy(dtype=float)
     row_target = np.ones(len(sources))
     col_target = len(sources) * pop / pop.sum() if pop.sum() > 0 else np.zeros(len(targets))
-    weights = _rows_and_columns_scaled(seed, row_target, col_target)
-    converged = _sums_met(weights, row_target, col_target)
-    # Zones without any weight are settled after this round; in what is left, no sum can become 0.
-    left = np.ix_(weights.any(axis=1), weights.any(axis=0))
-    w, ones, wanted = weights[left], row_target[left[0].ravel()], col_target[left[1].ravel()]
+    w = seed.copy()
     rows = w.sum(axis=1)
-    for done in range(2, FIT_MAX_ROUNDS + 1):
-        if converged or not w.size:
+    converged = False
+    for _ in range(FIT_MAX_ROUNDS):
+        w *= np.divide(row_target, rows, out=np.zeros_like(rows), where=rows > 0)[:, None]
+        cols = w.sum(axis=0)
+        w *= np.divide(col_target, cols, out=np.zeros_like(cols), where=cols > 0)[None, :]
+        rows = w.sum(axis=1)
+        if (np.abs(rows - row_target).max() <= FIT_TOLERANCE
+                and np.abs(w.sum(axis=0) - col_target).max() <= FIT_TOLERANCE):
+            converged = True
             break
-        of_source = ones / rows
-        of_target = wanted / (of_source @ w)
-        rows = w @ of_target
-        if done % FIT_FOLD_ROUNDS == 0 or done == FIT_MAX_ROUNDS or np.abs(of_source * rows - ones).max() <= 2 * FIT_TOLERANCE:
-            w = of_source[:, None] * w * of_target
-            rows = w.sum(axis=1)
-            weights[left] = w
-            converged = _sums_met(weights, row_target, col_target)
     return pd.DataFrame({
         "region": group["region"].iloc[0],
         "vintage": group["vintage"].iloc[0],
         "source_id": sources[si],
         "target_id": targets[ti],
-        "weight": weights[si, ti],
+        "weight": w[si, ti],
         "converged": converged,
     })
 
