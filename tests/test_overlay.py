@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from boundshift.operators import overlay
+from boundshift.plans import geometry
 
 
 def _sq(x0, y0, s, ccw=True):
@@ -32,3 +33,8 @@ def test_intersection_areas(spark):
     assert abs(got[(1, 3)]) < 1e-3
     assert abs(got[(1, 4)] - 9600.0) < 1e-2
     assert abs(got[(2, 3)]) < 1e-3
+
+
+def test_outlines_are_worked_out_once(spark, small_dir):
+    plan = geometry.layer_overlaps(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "geom" not in plan and "feature" not in plan
