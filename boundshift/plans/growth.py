@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boundshift import sinks
 from boundshift.functions.calendar import target_layer_for, vintage_of_period
-from boundshift.plans.geometry import CROSSWALK_COLUMNS, Layers, as_overlap_edges, zone_sets
+from boundshift.plans.geometry import CROSSWALK_COLUMNS, Layers, as_overlap_edges, zone_lists, zones_by_region
 from boundshift.plans.jobs import read_crosswalk, read_published, run_publish, work_dir
 from boundshift.plans.results import zone_totals_of
 
@@ -27,17 +27,19 @@ FRACTION_SCHEMA = "region string, vintage int, source_id int, target_id int, pop
 
 
 def zone_cells(located: DataFrame) -> DataFrame:
-    """Population for each combination of zones: (region, cell, persons, vintage, source_id, target_id), a row per vintage of the cell.
+    """Population for each combination of zones: (region, vintage, source_id, target_id, persons), the zones as lists with an item per vintage.
 
-    A cell is the set of points that share all their zones. target_id is the
-    current zone in the layer that the vintage is overlaid on.
+    A cell is the set of points that share all these zones. target_id is the
+    current zone in the layer that the vintage is overlaid on. The lists are
+    sent to their region once, and only there become a row for each vintage.
     """
-    points = zone_sets(located).select("region", "persons", F.array_sort("hist").alias("hist"), F.array_sort("current").alias("current"))
-    cells = points.groupBy("region", "hist", "current").agg(F.sum("persons").alias("persons"))
-    rows = cells.select("region", F.sha2(F.to_json(F.struct("hist", "current")), 256).alias("cell"), "persons", "current", F.explode("hist").alias("h"))
-    target = F.filter("current", lambda c: c["layer"] == target_layer_for(F.col("h")["vintage"]))
-    return rows.select("region", "cell", "persons", F.col("h.vintage").alias("vintage"), F.col("h.zone_id").alias("source_id"),
-                       F.try_element_at(target, F.lit(1))["zone_id"].alias("target_id"))
+    def target(h: Column) -> Column:
+        return F.try_element_at(F.filter("current", lambda c: c["layer"] == h["target_layer"]), F.lit(1))["zone_id"]
+
+    sets = zones_by_region(zone_lists(located)).where(F.size("hist") > 0).withColumn("hist", F.array_sort("hist"))
+    zones = {"vintage": lambda h: h["vintage"], "source_id": lambda h: h["zone_id"], "target_id": target}
+    rows = sets.select("region", "persons", *[F.transform("hist", of).alias(name) for name, of in zones.items()])
+    return rows.repartition("region").groupBy("region", *zones).agg(F.sum("persons").alias("persons"))
 
 
 def first_eligible(zone_totals: DataFrame) -> DataFrame:
@@ -46,15 +48,17 @@ def first_eligible(zone_totals: DataFrame) -> DataFrame:
     return rows.groupBy("region", "vintage", "source_id").agg(F.min_by("eligible", "period").alias("eligible"))
 
 
-def grown_fractions(cells: pd.DataFrame) -> pd.DataFrame:
+def grown_fractions(cells: pd.DataFrame, eligible: pd.DataFrame) -> pd.DataFrame:
     """Fractions of every vintage of one region, from the latest to the earliest."""
-    numbers, _ = pd.factorize(cells["cell"])
-    weights = np.zeros(numbers.max() + 1)
-    weights[numbers] = cells["persons"]
+    if cells.empty:
+        return pd.DataFrame(columns=list(CROSSWALK_COLUMNS))
+    weights = cells["persons"].to_numpy(float)
+    rows = cells.assign(cell=np.arange(len(cells))).explode(["vintage", "source_id", "target_id"])
+    rows = rows.astype({"vintage": int, "source_id": int, "target_id": float})
+    rows = rows.merge(eligible[["vintage", "source_id", "eligible"]], "left", ["vintage", "source_id"])
     out = []
-    for vintage in sorted(cells["vintage"].unique(), reverse=True):
-        at = (cells["vintage"] == vintage).to_numpy()
-        layer, own = cells[at], numbers[at]
+    for vintage, layer in sorted(rows.groupby("vintage"), key=lambda group: group[0], reverse=True):
+        own = layer["cell"].to_numpy()
         zone = layer.assign(weight=weights[own])
         total = zone.groupby("source_id")["weight"].transform("sum").to_numpy()
         pairs = zone.assign(total=total).dropna(subset="target_id").groupby(["source_id", "target_id"], as_index=False).agg(
@@ -72,8 +76,8 @@ def growth_crosswalk(located: DataFrame, zone_totals: DataFrame) -> DataFrame:
     A task of the last step holds one region's combinations of zones, whose
     number depends on the layers and not on the points.
     """
-    cells = zone_cells(located).join(first_eligible(zone_totals), ["region", "vintage", "source_id"], "left")
-    return cells.groupBy("region").applyInPandas(grown_fractions, FRACTION_SCHEMA)
+    cells, eligible = zone_cells(located).groupBy("region"), first_eligible(zone_totals).groupBy("region")
+    return cells.cogroup(eligible).applyInPandas(grown_fractions, FRACTION_SCHEMA)
 
 
 def run_restate_with_growth(spark: SparkSession, data_dir: str, out_base: str) -> str:

@@ -19,3 +19,13 @@ def test_weights_follow_reported_voters(spark):
         (1980, 1, 7): (10, pytest.approx(10 / 14)), (1980, 2, 7): (30, pytest.approx(0.6)), (1980, 2, 8): (20, pytest.approx(0.4)),
         (1976, 1, 7): (40, pytest.approx(50 / 58)), (1976, 2, 8): (25, pytest.approx(1.0)),
     }
+
+
+def test_zones_of_a_cell_move_as_one_row(spark):
+    # Made-up points: two share all their zones, a third lies in another current zone, a fourth in no historical one.
+    rows = [(n, [("r", "hist", v, n // 9 + 1) for v in (1980, 1976, 1990) if n < 20] + [("r", "current", None, 7), ("r", "current_west", None, n // 9 + 3)]) for n in (4, 5, 9, 20)]
+    placed = spark.createDataFrame(rows, "persons long, zones array<struct<region string, layer string, vintage int, zone_id int>>")
+    cells = growth.zone_cells(placed)
+    assert cells._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.persons, r.vintage, r.source_id, r.target_id) for r in cells.collect()) == [
+        (9, [1976, 1980, 1990], [1, 1, 1], [3, 3, 7]), (9, [1976, 1980, 1990], [2, 2, 2], [4, 4, 7])]
